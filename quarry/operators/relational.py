@@ -58,7 +58,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     return (
         ranked.withColumn("_part", part)
         .join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_off") + F.bitwise_and(F.col("_mid"), F.lit(mask)) + 1).cast("bigint"))
+        .withColumn(name, (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(mask)) + 1).cast("bigint"))
         .drop("_part", "_off", "_mid")
     )
 
