@@ -117,3 +117,26 @@ def multi_step_patterns(
     return purchase_patterns(spark, data_dir, min_support, max_length).where(
         (F.col("freq") >= min_freq) & (F.col("n_steps") >= min_steps)
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PARSE_BASKETS_SQL = r"""
+SELECT basket_id, customer_id, bought_at,
+       list_sort(list_distinct(list_filter(regexp_split_to_array(items, '[\s\x{0B}\x{85}\p{Z}]+'), lambda x: x <> '')))
+         AS items,
+       len(list_distinct(list_filter(regexp_split_to_array(items, '[\s\x{0B}\x{85}\p{Z}]+'), lambda x: x <> '')))::INTEGER
+         AS n_items
+FROM baskets
+"""
+
+PURCHASE_SEQUENCES_SQL = r"""
+WITH t AS (
+  SELECT customer_id, bought_at::DATE AS day,
+         unnest(list_filter(regexp_split_to_array(items, '[\s\x{0B}\x{85}\p{Z}]+'), lambda x: x <> '')) AS item
+  FROM baskets
+), d AS (SELECT customer_id, day, list_sort(list_distinct(list(item))) AS step FROM t GROUP BY 1, 2)
+SELECT customer_id, list(step ORDER BY day) AS sequence, count(*)::INTEGER AS n_steps,
+       sum(len(step))::INTEGER AS n_items
+FROM d GROUP BY customer_id
+"""

@@ -308,3 +308,20 @@ def station_similarity_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod.select(
         F.col("item_a").alias("station_a"), F.col("item_b").alias("station_b"), F.col("dot").alias("value")
     )
+
+
+BIKE_TREE_FEATURES_SQL = """
+WITH h AS (SELECT DISTINCT ON (instant) * FROM bike_hours)
+SELECT instant, cnt::DOUBLE AS label,
+       [season - 1, yr, mnth - 1, hr, holiday, weekday, workingday, weathersit - 1,
+        temp, atemp, hum, windspeed]::DOUBLE[] AS features,
+       [4, 2, 12, 24, 2, 7, 2, 4] AS arities
+FROM h WHERE weathersit IS NOT NULL AND hum IS NOT NULL AND windspeed IS NOT NULL
+"""
+
+STATION_SIMILARITY_PRODUCT_SQL = """
+WITH h AS (SELECT DISTINCT ON (instant) * FROM bike_hours),
+m AS (SELECT station_id, weekday * 24 + hr AS j, avg(cnt) AS value FROM h GROUP BY 1, 2)
+SELECT a.station_id AS station_a, b.station_id AS station_b, sum(a.value * b.value) AS value
+FROM m a JOIN m b USING (j) GROUP BY 1, 2
+"""

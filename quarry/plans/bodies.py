@@ -62,3 +62,22 @@ def body_gender_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(data.where(F.col("side") == "test")).select(
         "line_id", "pos", "category", decode.alias("predicted")
     )
+
+
+PARSE_BODY_PAIRS_SQL = r"""
+WITH l AS (
+  SELECT line_id, CASE source WHEN 'male' THEN 1 WHEN 'female' THEN 2 END AS category,
+         regexp_extract_all(regexp_replace(line, '[\s\x{0B}\x{85}\p{Z}]', '', 'g'),
+                            '\[([^\[\],]*),([^\[\],]*)\]') AS pairs
+  FROM body_lines
+), e AS (
+  SELECT line_id, category, unnest(range(len(pairs))) AS pos, pairs FROM l
+), p AS (
+  SELECT line_id, pos::INTEGER AS pos,
+         TRY_CAST(regexp_extract(pairs[pos + 1], '\[([^\[\],]*),([^\[\],]*)\]', 1) AS DOUBLE) AS height,
+         TRY_CAST(regexp_extract(pairs[pos + 1], '\[([^\[\],]*),([^\[\],]*)\]', 2) AS DOUBLE) AS weight,
+         category
+  FROM e
+)
+SELECT * FROM p WHERE height IS NOT NULL AND weight IS NOT NULL
+"""

@@ -235,3 +235,26 @@ def flower_species_gram(spark: SparkSession, data_dir: str) -> DataFrame:
         "species", F.col("_c.i").cast("int").alias("i"), F.col("_c.j").cast("int").alias("j"),
         F.col("_c.value").alias("value"), "n",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FLOWER_LABEL_INDEX_SQL = r"""
+WITH f AS (
+  SELECT flower_id, regexp_replace(species, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS species
+  FROM flowers WHERE species IS NOT NULL
+), s AS (SELECT species, (row_number() OVER (ORDER BY species) - 1)::DOUBLE AS label FROM (SELECT DISTINCT species FROM f))
+SELECT flower_id, species, label FROM f JOIN s USING (species)
+"""
+
+FLOWER_SPECIES_GRAM_SQL = r"""
+WITH f AS (
+  SELECT regexp_replace(species, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS species,
+         [sepal_length, sepal_width, petal_length, petal_width] AS v
+  FROM flowers
+  WHERE species IS NOT NULL AND sepal_length IS NOT NULL AND sepal_width IS NOT NULL
+    AND petal_length IS NOT NULL AND petal_width IS NOT NULL
+), idx AS (SELECT i, j FROM range(4) a(i), range(4) b(j))
+SELECT species, i::INTEGER AS i, j::INTEGER AS j, sum(v[i + 1] * v[j + 1]) AS value, count(*) AS n
+FROM f, idx GROUP BY 1, 2, 3
+"""

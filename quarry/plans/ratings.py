@@ -291,3 +291,26 @@ def movie_recommender(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
         raise RuntimeError(f"reloaded model disagrees on {mismatches} predictions")
     clean.unpersist()
     return spark.read.parquet(out + "/top_movies")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLEAN_CTE = """
+WITH valid AS (
+  SELECT * FROM ratings WHERE rating IS NOT NULL AND rating >= 1 AND rating <= 5
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+             ORDER BY coalesce(rated_at, -9223372036854775808) DESC, rating DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, movie_id) AS n_seen
+  FROM valid
+), clean AS (SELECT user_id, movie_id, rating, rated_at, n_seen FROM ranked WHERE rn = 1)
+"""
+
+INGEST_RATINGS_SQL = _CLEAN_CTE + "SELECT * FROM clean"
+
+RATING_HOLDOUT_SPLIT_SQL = _CLEAN_CTE + """
+SELECT user_id, movie_id,
+       CASE WHEN ('0x' || substr(md5('42:' || user_id::VARCHAR || ':' || movie_id::VARCHAR), 1, 8))::BIGINT
+                 / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END AS side
+FROM clean
+"""

@@ -63,3 +63,15 @@ def taxi_hotspots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         "cluster int, lat double, lon double",
     )
     return centres.join(counts, "cluster", "left").fillna(0, ["n"])
+
+
+CLEAN_TAXI_POINTS_SQL = r"""
+SELECT tid, lat, lon,
+       CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(time, '%Y-%m-%d %H:%M:%S')
+            WHEN regexp_full_match(time, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}')
+              THEN try_strptime(time, '%Y/%m/%d %H:%M') END AS ts
+FROM taxi_points
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)
+  AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+"""

@@ -261,4 +261,74 @@ def streaming_artist_play_totals(
     stored = _final(table, "artist_id bigint, user_id bigint, total bigint, n_rows bigint")
     return stored.groupBy("artist_id").agg(
         F.sum("total").alias("total"), F.count(F.lit(1)).alias("n_users"), F.sum("n_rows").alias("n_rows")
-    )
\ No newline at end of file
+    )
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each stream's final table equals once the whole source has arrived,
+# whatever the batching or arrival order.
+
+STREAMING_MOVIE_RATING_STATS_SQL = """
+WITH d AS (
+  SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings
+  WHERE rating IS NOT NULL AND rating >= 1 AND rating <= 5
+)
+SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating, max(rated_at) AS last_at FROM d GROUP BY movie_id
+"""
+
+RATINGS_LATEST_UPSERT_SQL = """
+WITH valid AS (
+  SELECT * FROM ratings WHERE rating IS NOT NULL AND rating >= 1 AND rating <= 5
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+             ORDER BY coalesce(rated_at, -9223372036854775808) DESC, rating DESC) AS rn
+  FROM valid
+)
+SELECT user_id, movie_id, rating, rated_at FROM ranked WHERE rn = 1
+"""
+
+STREAMING_REVIEW_WORD_COUNTS_SQL = """
+WITH w AS (
+  SELECT unnest(string_split(rtrim(text, ' '), ' ')) AS word FROM reviews
+  WHERE length(rtrim(text, ' ')) > 0
+)
+SELECT word, count(*) AS n FROM w GROUP BY word
+"""
+
+STREAMING_HEADLINE_CATEGORY_COUNTS_SQL = r"""
+WITH t AS (
+  SELECT CASE WHEN regexp_full_match(published, '[0-9]+') THEN epoch_ms(published::BIGINT)
+              WHEN regexp_full_match(published, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                THEN try_strptime(published, '%Y-%m-%d %H:%M:%S') END AS ts,
+         CASE WHEN category IN ('b', 't', 'e', 'm') THEN category ELSE 'unknown' END AS category
+  FROM headlines
+)
+SELECT ts::DATE AS day, category, count(*) AS n FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAMING_TAXI_CELL_COUNTS_SQL = r"""
+WITH t AS (
+  SELECT lat, lon,
+         CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                THEN try_strptime(time, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(time, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}')
+                THEN try_strptime(time, '%Y/%m/%d %H:%M') END AS ts
+  FROM taxi_points
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)
+    AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+)
+SELECT floor(lat * 100) / 100 AS cell_lat, floor(lon * 100) / 100 AS cell_lon,
+       date_trunc('hour', ts) AS hour, count(*) AS n
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAMING_ARTIST_PLAY_TOTALS_SQL = """
+WITH amap AS (
+  SELECT alias_id, min(canonical_id) AS canonical_id FROM artist_aliases
+  WHERE alias_id IS NOT NULL GROUP BY alias_id
+), p AS (
+  SELECT p.user_id, coalesce(a.canonical_id, p.artist_id) AS artist_id, p.play_count
+  FROM plays p LEFT JOIN amap a ON p.artist_id = a.alias_id WHERE p.play_count IS NOT NULL
+)
+SELECT artist_id, sum(play_count) AS total, count(DISTINCT user_id) AS n_users, count(*) AS n_rows
+FROM p GROUP BY artist_id
+"""
