@@ -68,35 +68,40 @@ def zero_filled(counts: DataFrame, grid: DataFrame, keys: Sequence[str], value:
     return grid.join(counts, list(keys), "left").fillna(0, [value])
 
 
-def pair_products(
-    df: DataFrame,
+def keyed_products(
+    left: DataFrame,
+    right: DataFrame,
     key: str,
-    item: str,
-    value: str,
     *,
-    distinct_pairs: bool = True,
     max_group: int = 20_000,
     max_hot_keys: int = 200_000,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Sum of value products over every pair of items that share a key.
-
-    Returns ``(item_a, item_b, n, dot)`` where ``n`` counts the keys holding both
-    items and ``dot`` sums ``value_a * value_b`` over them: the (a, b) cell of
-    ``transpose(M) x M`` for the key-by-item matrix ``M``.  With
-    ``distinct_pairs`` only ``a < b`` is returned; otherwise every ordered pair,
-    ``a = b`` included.
-
-    A key with more than ``max_group`` rows is split: its rows are spread over
-    ``s = ceil(rows / max_group)`` chunks by a hash of the item, and each of the
-    ``s * s`` chunk pairs is its own join group, so no task holds a hot key's
-    whole pair set.  Other keys join as one group.  Pair contributions are
-    summed with a partial (map-side) aggregate before the final shuffle.
+    """Sum of value products over every (left row, right row) pair that shares a key.
+
+    ``left`` is ``(key, item_a, value_a)`` and ``right`` is ``(key, item_b,
+    value_b)``; the result is ``(item_a, item_b, n, dot)`` with ``n`` the number
+    of keys joining the two items and ``dot`` the sum of ``value_a * value_b``:
+    the coordinate form of ``A x B`` joined on the inner dimension.
+    ``condition`` (over ``item_a`` / ``item_b``) filters pairs before summing.
+
+    A key with more than ``max_group`` rows on either side is split: its rows
+    are spread over ``s = ceil(rows / max_group)`` chunks by a hash of the item,
+    and each of the ``s * s`` chunk pairs is its own join group, so no task holds
+    a hot key's whole pair set.  Other keys join as one group.  The hot-key table
+    holds at most ``rows / max_group`` keys and is broadcast only below
+    ``max_hot_keys``.  Pair contributions are summed with a partial (map-side)
+    aggregate before the final shuffle.
     """
-    base = df.select(
-        F.col(key).alias("_k"), F.col(item).alias("_i"), F.col(value).cast("double").alias("_v")
+    lhs = left.select(
+        F.col(key).alias("_k"), F.col("item_a"), F.col("value_a").cast("double").alias("_va")
+    )
+    rhs = right.select(
+        F.col(key).alias("_k"), F.col("item_b"), F.col("value_b").cast("double").alias("_vb")
     )
     hot = (
-        base.groupBy("_k")
+        lhs.select("_k").unionAll(rhs.select("_k"))
+        .groupBy("_k")
         .agg(F.count(F.lit(1)).alias("_deg"))
         .where(F.col("_deg") > max_group)
         .select("_k", F.ceil(F.col("_deg") / max_group).cast("int").alias("_s"))
@@ -106,34 +111,51 @@ def pair_products(
         raise ValueError(
             f"{n_hot} keys exceed {max_group} rows; raise max_group so the hot-key table stays small"
         )
-    tagged = (
-        base.join(F.broadcast(hot), "_k", "left")
-        .withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
-        .withColumn("_c", F.pmod(F.xxhash64(F.col("_i")), F.col("_s")).cast("int"))
-    )
+
+    def tag(side: DataFrame, item: str) -> DataFrame:
+        return (
+            side.join(F.broadcast(hot), "_k", "left")
+            .withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
+            .withColumn("_c", F.pmod(F.xxhash64(F.col(item)), F.col("_s")).cast("int"))
+        )
+
     chunks = F.sequence(F.lit(0), F.col("_s") - 1)
-    left = tagged.select(
-        "_k",
-        F.col("_c").alias("_cl"),
-        F.explode(chunks).alias("_cr"),
-        F.col("_i").alias("item_a"),
-        F.col("_v").alias("_va"),
+    lt = tag(lhs, "item_a").select(
+        "_k", F.col("_c").alias("_cl"), F.explode(chunks).alias("_cr"), "item_a", "_va"
     )
-    right = tagged.select(
-        "_k",
-        F.explode(chunks).alias("_cl"),
-        F.col("_c").alias("_cr"),
-        F.col("_i").alias("item_b"),
-        F.col("_v").alias("_vb"),
+    rt = tag(rhs, "item_b").select(
+        "_k", F.explode(chunks).alias("_cl"), F.col("_c").alias("_cr"), "item_b", "_vb"
     )
-    joined = left.join(right, ["_k", "_cl", "_cr"])
-    if distinct_pairs:
-        joined = joined.where(F.col("item_a") < F.col("item_b"))
+    joined = lt.join(rt, ["_k", "_cl", "_cr"])
+    if condition is not None:
+        joined = joined.where(condition)
     return joined.groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("_va") * F.col("_vb")).alias("dot")
     )
 
 
+def pair_products(
+    df: DataFrame,
+    key: str,
+    item: str,
+    value: str,
+    *,
+    distinct_pairs: bool = True,
+    max_group: int = 20_000,
+    max_hot_keys: int = 200_000,
+) -> DataFrame:
+    """transpose(M) x M for the key-by-item matrix M: products over items sharing a key.
+
+    Returns ``(item_a, item_b, n, dot)``.  With ``distinct_pairs`` only
+    ``a < b`` is returned; otherwise every ordered pair, ``a = b`` included.
+    Hot keys are split as in ``keyed_products``.
+    """
+    left = df.select(key, F.col(item).alias("item_a"), F.col(value).alias("value_a"))
+    right = df.select(key, F.col(item).alias("item_b"), F.col(value).alias("value_b"))
+    cond = (F.col("item_a") < F.col("item_b")) if distinct_pairs else None
+    return keyed_products(left, right, key, max_group=max_group, max_hot_keys=max_hot_keys, condition=cond)
+
+
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A literal table of a few rows (class grids, settings) for joins and unions."""
     return spark.createDataFrame(rows, schema)
