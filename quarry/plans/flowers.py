@@ -157,13 +157,23 @@ def flower_pca_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flower_kmeans(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """K-means fitted on 80% of complete flowers, then every flower assigned with its distance."""
+def fit_flower_kmeans(spark: SparkSession, data_dir: str, k: int = 3):
+    """K-means (k clusters, at most 20 iterations) on 80% of complete flowers; (model, all rows)."""
     df = load(spark, data_dir, "flowers")
     df = df.where(_complete(df))
     vec = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(df)
     train = vec.where(split_side(SEED, 0.2, "flower_id", first="train") == "train")
-    model = KMeans(k=k, maxIter=20, seed=SEED).fit(train)
+    return KMeans(k=k, maxIter=20, seed=SEED).fit(train), vec
+
+
+def flower_kmeans(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """K-means fitted on 80% of complete flowers, then every flower assigned with its distance."""
+    model, vec = fit_flower_kmeans(spark, data_dir, k)
+    return assign_clusters(model, vec)
+
+
+def assign_clusters(model, vec: DataFrame) -> DataFrame:
+    """Nearest centre of each row (ties to the lower index) and the distance to it."""
     centers = model.clusterCenters()
     assigned = model.transform(vec)
     dist = F.lit(None).cast("double")

@@ -9,15 +9,14 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import split_side
 from quarry.operators.metrics import confusion_counts, hard_auc, roc_auc
+from quarry.operators.stats import chi_square_independence
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import load
 
@@ -230,17 +229,8 @@ FROM g LEFT JOIN c USING (actual, predicted), s
 def survival_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson chi-square test of independence of sex and survival (no continuity correction).
 
-    The contingency counts are aggregated on the executors by ``ChiSquareTest``;
-    unobserved cells count as zeros.
+    Cell counts and marginals are grouped aggregates on the executors;
+    unobserved cells count as zeros (see ``chi_square_independence``).
     """
-    df = load(spark, data_dir, "passengers").where(F.col("sex").isNotNull()).select(
-        "sex", F.col("survived").cast("double").alias("label")
-    )
-    indexed = StringIndexer(inputCol="sex", outputCol="_sex").fit(df).transform(df)
-    data = VectorAssembler(inputCols=["_sex"], outputCol="features").transform(indexed).cache()
-    n = data.count()
-    res = ChiSquareTest.test(data, "features", "label").first()
-    return spark.createDataFrame(
-        [(float(res["statistics"][0]), int(res["degreesOfFreedom"][0]), float(res["pValues"][0]), n)],
-        "statistic double, dof int, p_value double, n bigint",
-    )
+    df = load(spark, data_dir, "passengers").where(F.col("sex").isNotNull() & F.col("survived").isNotNull())
+    return chi_square_independence(df, "sex", "survived")
