@@ -24,7 +24,7 @@ from quarry.plans.ratings import validity
 from quarry.plans.taxis import typed_fixes
 from quarry.session import ensure_checkpoint_dir, hadoop_fs, job_dir
 from quarry.sources.tables import SCHEMAS, load, table_path
-from quarry.streaming.sink import Merge, SnapshotTable, replace_by_key
+from quarry.streaming.sink import Merge, SnapshotTable, add_by_key, replace_by_key
 
 _MIN_LONG = -(2**63)
 
@@ -147,7 +147,7 @@ def ratings_latest_upsert(
     stream = _read_stream(spark, "ratings", source, max_files)
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        tagged = validity(batch).persist()
+        tagged = validity(batch)
         tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             f"{root}/quarantine/batch={batch_id:012d}"
         )
@@ -195,48 +195,31 @@ def streaming_headline_category_counts(
 
 
 def streaming_taxi_cell_counts(
-    spark: SparkSession,
-    data_dir: str,
-    source: str | None = None,
-    max_files: int | None = None,
-    lateness: str = "6 hours",
+    spark: SparkSession, data_dir: str, source: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Fixes per 0.01-degree cell and hour, accepting fixes up to ``lateness`` late.
+    """Fixes per 0.01-degree cell and zone-less hour, with no fix ever dropped for lateness.
 
-    The watermark lets Spark drop the state of hours that can no longer change.
-    Fix times carry no zone, so the watermark runs on the same wall-clock time
-    read as UTC (zone-free arithmetic), and the reported hour is the zone-less
-    hour of the fix.
+    The stream keeps no operator state: each micro-batch counts its own fixes
+    per (cell, hour) and those counts are added to the stored table.  A fix
+    arriving hours or days after its hour (late or repeated fixes) still lands
+    in its hour, and the only state is the result table itself.
     """
     source = source or table_path(data_dir, "taxi_points")
     root = _state_root(spark, "streaming_taxi_cell_counts", source)
     stream = _read_stream(spark, "taxi_points", source, max_files)
-    ts = F.col("ts")
-    fixes = (
-        typed_fixes(stream)
-        .where(F.col("_valid") & ts.isNotNull())
-        .withColumn(
-            "_event",
-            F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-                             F.second(ts).cast("decimal(16,6)"), F.lit("UTC")),
-        )
-    )
-    counts = (
-        fixes.withWatermark("_event", lateness)
-        .groupBy(
-            (F.floor(F.col("lat") * 100) / 100).alias("cell_lat"),
-            (F.floor(F.col("lon") * 100) / 100).alias("cell_lon"),
-            F.window("_event", "1 hour").alias("_w"),
-            F.date_trunc("hour", ts).alias("hour"),
-        )
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("cell_lat", "cell_lon", "hour", "n")
-    )
-    return _final(
-        run_upserts(counts, root, ["cell_lat", "cell_lon", "hour"]),
-        "cell_lat double, cell_lon double, hour timestamp_ntz, n bigint",
+    keys = ["cell_lat", "cell_lon", "hour"]
+    fixes = typed_fixes(stream).where(F.col("_valid") & F.col("ts").isNotNull()).select(
+        (F.floor(F.col("lat") * 100) / 100).alias("cell_lat"),
+        (F.floor(F.col("lon") * 100) / 100).alias("cell_lon"),
+        F.date_trunc("hour", F.col("ts")).alias("hour"),
     )
 
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+    table = run_upserts(fixes, root, keys, "append", add_by_key(keys, ["n"]), prepare)
+    return _final(table, "cell_lat double, cell_lon double, hour timestamp_ntz, n bigint")
+
 
 def streaming_artist_play_totals(
     spark: SparkSession, data_dir: str, source: str | None = None, max_files: int | None = None

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import hadoop_fs, list_subdirs, path_exists
 
@@ -30,6 +31,16 @@ def replace_by_key(keys: Sequence[str]) -> Merge:
     return merge
 
 
+def add_by_key(keys: Sequence[str], values: Sequence[str]) -> Merge:
+    """Merge that adds the batch's counts to the stored counts of the same key."""
+
+    def merge(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
+        both = updates if previous is None else previous.unionByName(updates)
+        return both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+    return merge
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
