@@ -37,16 +37,32 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     movie or user never lands whole in one task.
     """
     valid = validity(ratings).where(F.col("reason").isNull())
-    best = F.max(
-        F.struct(
-            F.coalesce(F.col("rated_at"), F.lit(_MIN_LONG)).alias("k"),
-            F.col("rating").alias("rating"),
-            F.col("rated_at").alias("rated_at"),
-        )
+    return latest_per_pair(valid.withColumn("n_seen", F.lit(1).cast("bigint")))
+
+
+def latest_per_pair(rows: DataFrame) -> DataFrame:
+    """Keep the latest row per (user_id, movie_id), ties to the higher rating; sum ``n_seen``.
+
+    One shuffle on the pair key, then two hash aggregates: the highest rating
+    per (pair, time), and the rating at the latest time (unique per pair by
+    then).  All buffers are fixed-width, so both stay hash-based.
+    """
+    k = F.coalesce(F.col("rated_at"), F.lit(_MIN_LONG))
+    per_time = (
+        rows.repartition("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", k.alias("_k"))
+        .agg(F.max("rating").alias("_r"), F.sum("n_seen").alias("_n"))
+    )
+    latest = per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("_r", "_k").alias("rating"), F.max("_k").alias("_mk"), F.sum("_n").alias("n_seen")
+    )
+    return latest.select(
+        "user_id",
+        "movie_id",
+        "rating",
+        F.when(F.col("_mk") != F.lit(_MIN_LONG), F.col("_mk")).alias("rated_at"),
+        "n_seen",
     )
-    return valid.groupBy("user_id", "movie_id").agg(
-        best.alias("_b"), F.count(F.lit(1)).alias("n_seen")
-    ).select("user_id", "movie_id", "_b.rating", "_b.rated_at", "n_seen")
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,12 +299,14 @@ def movie_recommender(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     )
 
     model.write().overwrite().save(out + "/model")
+    # Predictions are dot products of the factors, so identical factor tables
+    # guarantee identical predictions; comparing the (small) factor tables is
+    # far cheaper than re-scoring every rated pair.
     reloaded = ALSModel.load(out + "/model")
-    a = model.transform(clean).select("user_id", "movie_id", F.col("prediction").alias("p1"))
-    b = reloaded.transform(clean).select("user_id", "movie_id", F.col("prediction").alias("p2"))
-    mismatches = a.join(b, ["user_id", "movie_id"]).where(~F.col("p1").eqNullSafe(F.col("p2"))).count()
-    if mismatches:
-        raise RuntimeError(f"reloaded model disagrees on {mismatches} predictions")
+    for side in ("user", "item"):
+        diff = recommend.factor_table(model, side).exceptAll(recommend.factor_table(reloaded, side)).count()
+        if diff:
+            raise RuntimeError(f"reloaded model differs in {diff} {side} factor rows")
     clean.unpersist()
     return spark.read.parquet(out + "/top_movies")
 

@@ -20,14 +20,12 @@ from quarry.functions.columns import parse_epoch_or_text_utc, space_tokens
 from quarry.operators.relational import broadcast_if_small
 from quarry.plans.headlines import CATEGORIES, label_of
 from quarry.plans.plays import alias_map
-from quarry.plans.ratings import validity
+from quarry.plans.ratings import latest_per_pair, validity
 from quarry.plans.taxis import typed_fixes
 from quarry.session import ensure_checkpoint_dir, hadoop_fs, job_dir
 from quarry.sources.tables import SCHEMAS, load, table_path
 from quarry.streaming.sink import Merge, SnapshotTable, add_by_key, replace_by_key
 
-_MIN_LONG = -(2**63)
-
 
 def _state_root(spark: SparkSession, job: str, source: str) -> str:
     return job_dir(spark, job, hashlib.md5(source.encode()).hexdigest()[:16])
@@ -115,16 +113,8 @@ def streaming_movie_rating_stats(
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
-    best = F.max(
-        F.struct(
-            F.coalesce(F.col("rated_at"), F.lit(_MIN_LONG)).alias("k"),
-            F.col("rating").alias("rating"),
-            F.col("rated_at").alias("rated_at"),
-        )
-    )
-    return rows.groupBy("user_id", "movie_id").agg(best.alias("_b")).select(
-        "user_id", "movie_id", "_b.rating", "_b.rated_at"
-    )
+    """Latest rating per (user, movie), ties to the higher rating (see ``latest_per_pair``)."""
+    return latest_per_pair(rows.withColumn("n_seen", F.lit(1).cast("bigint"))).drop("n_seen")
 
 
 def _keep_latest(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
