@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
+from quarry.functions.columns import split_side
 from quarry.session import ensure_checkpoint_dir
 
 # Largest number of rows we ever broadcast for a lookup table whose size is
@@ -175,3 +176,45 @@ def pair_products(
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A literal table of a few rows (class grids, settings) for joins and unions."""
     return spark.createDataFrame(rows, schema)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = True) -> DataFrame:
+    """Cast columns to the given types; ``strict`` raises on bad text, otherwise bad values become null."""
+    return df.select(
+        *[
+            (F.col(c).cast(types[c]) if strict else F.col(c).try_cast(types[c])).alias(c) if c in types else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
+def split_by_threshold(df: DataFrame, col: str, t: float) -> tuple[DataFrame, DataFrame]:
+    """Rows with ``col > t`` and rows with ``col <= t`` (nulls in neither)."""
+    return df.where(F.col(col) > t), df.where(F.col(col) <= t)
+
+
+def union_labeled(frames: dict, label: str = "label") -> DataFrame:
+    """Bag union of per-class tables, each tagged with its class value; duplicates kept."""
+    tagged = [df.withColumn(label, F.lit(value)) for value, df in frames.items()]
+    out = tagged[0]
+    for t in tagged[1:]:
+        out = out.unionByName(t)
+    return out
+
+
+def rank_by(df: DataFrame, order: list[Column], k: int | None = None) -> DataFrame:
+    """Global sort with explicit tie-breaks; with ``k`` only the first k rows (a top-k report)."""
+    ordered = df.orderBy(*order)
+    return ordered.limit(k) if k else ordered
+
+
+def shuffle_rows(df: DataFrame, seed: int, *key: str) -> DataFrame:
+    """Reproducible random order: sort by md5 of the seed and the key columns."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in key]))
+    return df.orderBy(digest, *key)
+
+
+def train_test_split(df: DataFrame, seed: int, test_share: float, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Disjoint train and test tables, decided by a seeded hash of the key columns."""
+    side = split_side(seed, test_share, *key)
+    return df.where(side == "train"), df.where(side == "test")
