@@ -26,9 +26,14 @@ from quarry.session import ensure_checkpoint_dir, hadoop_fs, job_dir
 from quarry.sources.tables import SCHEMAS, load, table_path
 from quarry.streaming.sink import Merge, SnapshotTable, add_by_key, replace_by_key
 
+# Version of the streaming queries' shapes.  A checkpoint only resumes the query
+# that wrote it, so a change to a job's stateful plan takes a new version and
+# with it fresh state folders.
+STATE_VERSION = "v2"
+
 
 def _state_root(spark: SparkSession, job: str, source: str) -> str:
-    return job_dir(spark, job, hashlib.md5(source.encode()).hexdigest()[:16])
+    return job_dir(spark, job, f"{STATE_VERSION}-{hashlib.md5(source.encode()).hexdigest()[:16]}")
 
 
 def _read_stream(spark: SparkSession, name: str, source: str, max_files: int | None) -> DataFrame:
@@ -201,7 +206,9 @@ def streaming_taxi_cell_counts(
     fixes = typed_fixes(stream).where(F.col("_valid") & F.col("ts").isNotNull()).select(
         (F.floor(F.col("lat") * 100) / 100).alias("cell_lat"),
         (F.floor(F.col("lon") * 100) / 100).alias("cell_lon"),
-        F.date_trunc("hour", F.col("ts")).alias("hour"),
+        F.try_make_timestamp_ntz(
+            F.year("ts"), F.month("ts"), F.dayofmonth("ts"), F.hour("ts"), F.lit(0), F.lit(0)
+        ).alias("hour"),
     )
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
