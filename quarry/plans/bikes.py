@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from quarry.functions.columns import array_dot, split_side
 from quarry.operators.metrics import regression_metrics
 from quarry.operators.relational import drop_copies, pair_products
+from quarry.operators.tuning import run_all
 from quarry.sources.tables import load
 
 SPLIT_SEED = 123
@@ -252,13 +253,17 @@ def bike_demand_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of lasso and ridge over penalty strengths and iteration budgets."""
     data = _one_hot_split(spark, data_dir).cache()
-    rows = []
-    for kind in ("lasso", "ridge"):
-        for reg in (0.1, 0.01, 0.001):
-            for iters in (10, 100):
-                pred = _fit_linear(data, kind, reg, iters)
-                rmse = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
-                rows.append((kind, reg, iters, rmse))
+    settings = [(kind, reg, iters) for kind in ("lasso", "ridge") for reg in (0.1, 0.01, 0.001) for iters in (10, 100)]
+
+    def evaluate(kind: str, reg: float, iters: int):
+        def run():
+            pred = _fit_linear(data, kind, reg, iters)
+            rmse = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
+            return (kind, reg, iters, rmse)
+
+        return run
+
+    rows = run_all([evaluate(*s) for s in settings])
     return spark.createDataFrame(rows, "penalty string, reg double, max_iter int, rmse double")
 
 
@@ -325,3 +330,28 @@ m AS (SELECT station_id, weekday * 24 + hr AS j, avg(cnt) AS value FROM h GROUP
 SELECT a.station_id AS station_a, b.station_id AS station_b, sum(a.value * b.value) AS value
 FROM m a JOIN m b USING (j) GROUP BY 1, 2
 """
+
+
+def station_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and hour of week: mean rentals, the all-station mean and the difference.
+
+    The all-station profile is a 168-row aggregate joined back on the hour of
+    week, so the join side is bounded by construction.
+    """
+    cells = station_hour_matrix(spark, data_dir)
+    df = hours(spark, data_dir)
+    overall = df.groupBy((F.col("weekday") * 24 + F.col("hr")).cast("int").alias("j")).agg(
+        F.avg("cnt").alias("all_stations")
+    )
+    return cells.join(F.broadcast(overall), "j").select(
+        "station_id", "j", F.col("value").alias("mean_cnt"), "all_stations",
+        (F.col("value") - F.col("all_stations")).alias("difference"), "n",
+    )
+
+
+STATION_DEMAND_PROFILE_SQL = """
+WITH h AS (SELECT DISTINCT ON (instant) * FROM bike_hours),
+c AS (SELECT station_id, (weekday * 24 + hr)::INTEGER AS j, avg(cnt) AS mean_cnt, count(*) AS n FROM h GROUP BY 1, 2),
+o AS (SELECT (weekday * 24 + hr)::INTEGER AS j, avg(cnt) AS all_stations FROM h GROUP BY 1)
+SELECT station_id, j, mean_cnt, all_stations, mean_cnt - all_stations AS difference, n FROM c JOIN o USING (j)
+"""

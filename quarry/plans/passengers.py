@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import split_side
 from quarry.operators.metrics import confusion_counts, hard_auc, roc_auc
 from quarry.operators.stats import chi_square_independence
+from quarry.operators.tuning import DEFAULT_PARALLELISM, run_all
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import load
 
@@ -168,26 +169,36 @@ def _comparison_models(gbt_iters: int):
     ]
 
 
-def passenger_model_comparison(spark: SparkSession, data_dir: str, gbt_iters: int = 100) -> DataFrame:
+def passenger_model_comparison(
+    spark: SparkSession, data_dir: str, gbt_iters: int = 100, parallelism: int = DEFAULT_PARALLELISM
+) -> DataFrame:
     """Hard and score-based AUC of five classifiers under each feature set, one shared split.
 
-    The age mean used for imputation comes from training rows only.
+    The age mean used for imputation comes from training rows only.  The 15
+    independent fits run ``parallelism`` at a time from separate driver threads.
     """
     raw = _split(load(spark, data_dir, "passengers")).cache()
     age_mean = mean_age(raw.where(F.col("side") == "train"))
     feats = features(raw, age_mean, sex_values(raw)).join(raw.select("passenger_id", "side"), "passenger_id")
     feats = feats.cache()
-    results = []
+    splits = {}
     for fs in (1, 2, 3):
         data = _vec(feats, f"f{fs}")
-        train = data.where(F.col("side") == "train").cache()
-        test = data.where(F.col("side") == "test").cache()
-        for name, run in _comparison_models(gbt_iters):
+        splits[fs] = (data.where(F.col("side") == "train").cache(), data.where(F.col("side") == "test").cache())
+
+    def evaluate(fs: int, name: str, run):
+        def task():
+            train, test = splits[fs]
             scored = run(train, test).select("label", "prediction", "score").cache()
-            auc_h = hard_auc(scored).first()[0]
-            auc = roc_auc(scored, "label", "score")
-            results.append((fs, name, auc_h, auc))
+            result = (fs, name, hard_auc(scored).first()[0], roc_auc(scored, "label", "score"))
             scored.unpersist()
+            return result
+
+        return task
+
+    tasks = [evaluate(fs, name, run) for fs in (1, 2, 3) for name, run in _comparison_models(gbt_iters)]
+    results = run_all(tasks, parallelism)
+    for train, test in splits.values():
         train.unpersist()
         test.unpersist()
     return spark.createDataFrame(results, "feature_set int, model string, auc_hard double, auc double")

@@ -332,3 +332,33 @@ SELECT user_id, movie_id,
                  / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END AS side
 FROM clean
 """
+
+
+def rating_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined ratings per reason and UTC month of ``rated_at``, with their share of all rows.
+
+    A data-quality view of the cleaning step: one grouped aggregate over the raw
+    table; the total row count is a scalar subquery.
+    """
+    raw = load(spark, data_dir, "ratings")
+    total = raw.select(F.count(F.lit(1))).scalar()
+    month = F.date_format(F.timestamp_seconds("rated_at"), "yyyy-MM")
+    return (
+        validity(raw)
+        .where(F.col("reason").isNotNull())
+        .groupBy("reason", F.when(F.col("rated_at").isNotNull(), month).alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("share", F.col("n") / total)
+    )
+
+
+RATING_QUARANTINE_SUMMARY_SQL = """
+WITH t AS (
+  SELECT CASE WHEN rating IS NULL THEN 'null_rating'
+              WHEN rating < 1 OR rating > 5 OR isnan(rating) THEN 'out_of_range' END AS reason,
+         strftime(to_timestamp(rated_at), '%Y-%m') AS month
+  FROM ratings
+)
+SELECT reason, month, count(*) AS n, count(*) / (SELECT count(*) FROM ratings) AS share
+FROM t WHERE reason IS NOT NULL GROUP BY reason, month
+"""

@@ -311,3 +311,30 @@ def test_taxi_hotspots_count_every_held_out_fix(spark, sf):
     assert sum(r.n for r in rows) == held
     box = fixes.where(side == "train").agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
     assert all(box[0] <= r.lat <= box[1] and box[2] <= r.lon <= box[3] for r in rows)
+
+
+def test_parallel_fits_match_serial_fits(spark, sf):
+    from quarry.operators.tuning import run_all
+
+    data = bikes._one_hot_split(spark, sf).cache()
+    settings = [("lasso", 0.1, 10), ("ridge", 0.01, 100), ("lasso", 0.001, 100)]
+
+    def task(kind, reg, iters):
+        return lambda: bikes._fit_linear(data, kind, reg, iters).agg(F.sum("prediction")).first()[0]
+
+    serial = run_all([task(*s) for s in settings], parallelism=1)
+    parallel = run_all([task(*s) for s in settings], parallelism=3)
+    assert serial == parallel
+
+
+def test_regularization_sweep_covers_the_grid(spark, sf):
+    rows = bikes.bike_regularization_sweep(spark, sf).collect()
+    assert len(rows) == 12 and len({(r.penalty, r.reg, r.max_iter) for r in rows}) == 12
+    assert all(0 < r.rmse < float("inf") for r in rows)
+
+
+def test_passenger_comparison_has_every_model_and_feature_set(spark, sf):
+    rows = passengers.passenger_model_comparison(spark, sf, gbt_iters=10).collect()
+    assert len(rows) == 15 and len({(r.feature_set, r.model) for r in rows}) == 15
+    assert all(0 <= r.auc_hard <= 1 and r.auc is not None and 0 <= r.auc <= 1 for r in rows)
+    assert max(r.auc for r in rows) > 0.7
