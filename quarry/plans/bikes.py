@@ -268,7 +268,7 @@ def bike_regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bike_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five regressors on one shared split, with their held-out error metrics."""
+    """Five regressors on one shared (cached) split, fitted concurrently, with held-out error metrics."""
     linear_data = _one_hot_split(spark, data_dir).cache()
     tree_data = _tree_split(spark, data_dir).cache()
     runs = [
@@ -278,10 +278,14 @@ def bike_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
         ("decision_tree", lambda: _fit_tree(tree_data, forest=False)),
         ("random_forest", lambda: _fit_tree(tree_data, forest=True)),
     ]
-    frames = []
-    for name, run in runs:
-        m = regression_metrics(run()).first()
-        frames.append((name, m["rmse"], m["mse"], m["mae"], m["r2"], m["explained_variance"], m["n"]))
+    def evaluate(name, run):
+        def task():
+            m = regression_metrics(run()).first()
+            return (name, m["rmse"], m["mse"], m["mae"], m["r2"], m["explained_variance"], m["n"])
+
+        return task
+
+    frames = run_all([evaluate(name, run) for name, run in runs])
     return spark.createDataFrame(
         frames,
         "model string, rmse double, mse double, mae double, r2 double, explained_variance double, n_test bigint",

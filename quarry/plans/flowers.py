@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import split_side, trim_ws
 from quarry.operators import text
+from quarry.operators.tuning import run_all
 from quarry.sources.tables import load
 
 SEED = 42
@@ -100,13 +101,18 @@ def flower_two_class_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of logistic regression, naive Bayes and a tree on one split."""
     data = _model_rows(spark, data_dir).cache()
-    rows = []
-    for name, est in (("logistic", _logistic()), ("naive_bayes", _naive_bayes()), ("decision_tree", _tree())):
-        m = _fit_score(data, est).agg(
-            F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a"),
-            F.count(F.lit(1)).alias("n"),
-        ).first()
-        rows.append((name, m["a"], m["n"]))
+    def evaluate(name, est):
+        def task():
+            m = _fit_score(data, est).agg(
+                F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a"),
+                F.count(F.lit(1)).alias("n"),
+            ).first()
+            return (name, m["a"], m["n"])
+
+        return task
+
+    models = (("logistic", _logistic()), ("naive_bayes", _naive_bayes()), ("decision_tree", _tree()))
+    rows = run_all([evaluate(name, est) for name, est in models])
     return spark.createDataFrame(rows, "model string, accuracy double, n_test bigint")
 
 
