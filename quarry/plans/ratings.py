@@ -32,9 +32,8 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     """One current rating per (user, movie) from the valid rows.
 
     The kept row has the latest ``rated_at`` (null counts as earliest), ties to
-    the higher rating; ``n_seen`` counts the valid rows of the pair.  A single
-    hash aggregate on the pair key with a partial aggregate per task, so a hot
-    movie or user never lands whole in one task.
+    the higher rating; ``n_seen`` counts the valid rows of the pair (see
+    ``latest_per_pair``).
     """
     valid = validity(ratings).where(F.col("reason").isNull())
     return latest_per_pair(valid.withColumn("n_seen", F.lit(1).cast("bigint")))
@@ -43,25 +42,22 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
 def latest_per_pair(rows: DataFrame) -> DataFrame:
     """Keep the latest row per (user_id, movie_id), ties to the higher rating; sum ``n_seen``.
 
-    One shuffle on the pair key, then two hash aggregates: the highest rating
-    per (pair, time), and the rating at the latest time (unique per pair by
-    then).  All buffers are fixed-width, so both stay hash-based.
+    One aggregate of the lexicographic maximum of (time, rating) per pair, with a
+    map-side partial aggregate before the single shuffle on the pair key: a
+    group of exact copies, however large, collapses inside each map task.
+    (The struct buffer makes Spark plan a sort-based aggregate; hash-based
+    alternatives need either a second shuffle or a shuffle without map-side
+    combining, and measured no faster on skewed input.)
     """
-    k = F.coalesce(F.col("rated_at"), F.lit(_MIN_LONG))
-    per_time = (
-        rows.repartition("user_id", "movie_id")
-        .groupBy("user_id", "movie_id", k.alias("_k"))
-        .agg(F.max("rating").alias("_r"), F.sum("n_seen").alias("_n"))
-    )
-    latest = per_time.groupBy("user_id", "movie_id").agg(
-        F.max_by("_r", "_k").alias("rating"), F.max("_k").alias("_mk"), F.sum("_n").alias("n_seen")
+    best = F.max(
+        F.struct(
+            F.coalesce(F.col("rated_at"), F.lit(_MIN_LONG)).alias("k"),
+            F.col("rating").alias("rating"),
+            F.col("rated_at").alias("rated_at"),
+        )
     )
-    return latest.select(
-        "user_id",
-        "movie_id",
-        "rating",
-        F.when(F.col("_mk") != F.lit(_MIN_LONG), F.col("_mk")).alias("rated_at"),
-        "n_seen",
+    return rows.groupBy("user_id", "movie_id").agg(best.alias("_b"), F.sum("n_seen").alias("n_seen")).select(
+        "user_id", "movie_id", "_b.rating", "_b.rated_at", "n_seen"
     )
 
 

@@ -29,7 +29,7 @@ from quarry.streaming.sink import Merge, SnapshotTable, add_by_key, replace_by_k
 # Version of the streaming queries' shapes.  A checkpoint only resumes the query
 # that wrote it, so a change to a job's stateful plan takes a new version and
 # with it fresh state folders.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _state_root(spark: SparkSession, job: str, source: str) -> str:
