@@ -193,3 +193,19 @@ def test_confusion_counts_fill_zero_cells(spark):
     df = spark.createDataFrame([("b", "b"), ("b", "t")], "actual string, predicted string")
     got = {(r.actual, r.predicted): r.n for r in metrics.confusion_counts(df, ["b", "t", "e"], "string").collect()}
     assert len(got) == 9 and got[("b", "b")] == 1 and got[("b", "t")] == 1 and got[("e", "e")] == 0
+
+
+def test_kmeans_operators_assign_the_nearest_centre(spark):
+    from quarry.operators import cluster
+
+    rng = np.random.default_rng(4)
+    pts = np.vstack([rng.normal(m, 0.3, size=(40, 2)) for m in ((0, 0), (5, 5), (0, 5))])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "id int, x double, y double")
+    model = cluster.fit_kmeans(df, ["x", "y"], 3)
+    centres = np.array(model.clusterCenters())
+    rows = cluster.assign_nearest(df, ["x", "y"], model).collect()
+    for r in rows:
+        d = np.linalg.norm(centres - np.array([r.x, r.y]), axis=1)
+        assert r.cluster == int(np.argmin(d)) and math.isclose(r.distance, d.min(), rel_tol=1e-9)
+    cells = cluster.cluster_centers(model, spark).collect()
+    assert len(cells) == 6 and all(math.isclose(c.value, centres[c.cluster, c.dim]) for c in cells)
