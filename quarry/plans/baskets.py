@@ -119,7 +119,7 @@ def multi_step_patterns(
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as DuckDB SQL (used by the tests)
 
 PARSE_BASKETS_SQL = r"""
 SELECT basket_id, customer_id, bought_at,

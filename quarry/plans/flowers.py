@@ -253,7 +253,7 @@ def flower_species_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as DuckDB SQL (used by the tests)
 
 FLOWER_LABEL_INDEX_SQL = r"""
 WITH f AS (

@@ -307,7 +307,7 @@ def movie_recommender(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return spark.read.parquet(out + "/top_movies")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as DuckDB SQL (used by the tests)
 
 _CLEAN_CTE = """
 WITH valid AS (

@@ -243,7 +243,7 @@ def streaming_artist_play_totals(
         F.sum("total").alias("total"), F.count(F.lit(1)).alias("n_users"), F.sum("n_rows").alias("n_rows")
     )
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as DuckDB SQL (used by the tests)
 # What each stream's final table equals once the whole source has arrived,
 # whatever the batching or arrival order.
 

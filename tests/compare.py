@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -69,8 +69,8 @@ def assert_same(spark_df, data_dir: str, sql: str, digits: int = 9) -> int:
         only_a = list((a - b).elements())[:5]
         only_b = list((b - a).elements())[:5]
         raise AssertionError(
-            f"{sum((a - b).values())} spark-only and {sum((b - a).values())} reference-only rows; "
-            f"spark-only e.g. {only_a}; reference-only e.g. {only_b}"
+            f"{sum((a - b).values())} spark-only and {sum((b - a).values())} duckdb-only rows; "
+            f"spark-only e.g. {only_a}; duckdb-only e.g. {only_b}"
         )
     return len(s_rows)
 

@@ -338,3 +338,13 @@ def test_passenger_comparison_has_every_model_and_feature_set(spark, sf):
     assert len(rows) == 15 and len({(r.feature_set, r.model) for r in rows}) == 15
     assert all(0 <= r.auc_hard <= 1 and r.auc is not None and 0 <= r.auc <= 1 for r in rows)
     assert max(r.auc for r in rows) > 0.7
+
+
+def test_word_vectors_cover_exactly_the_frequent_tokens(spark, sf):
+    vectors = headlines.headline_word_vectors(spark, sf)
+    words = {r.word for r in vectors.select("word").collect()}
+    counts = headlines.headline_tokens(spark, sf).select(F.explode("tokens").alias("w")).groupBy("w").count()
+    frequent = {r.w for r in counts.where(F.col("count") >= 5).collect()}
+    assert words == frequent
+    row = vectors.first()
+    assert len(row.vector) == 100 and all(math.isfinite(x) for x in row.vector)
