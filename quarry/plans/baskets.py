@@ -140,3 +140,62 @@ SELECT customer_id, list(step ORDER BY day) AS sequence, count(*)::INTEGER AS n_
        sum(len(step))::INTEGER AS n_items
 FROM d GROUP BY customer_id
 """
+
+# Frequent itemsets by level-wise extension: a frequent set grows only by a
+# larger frequent item, and every subset of a frequent set is frequent, so each
+# frequent set is produced exactly once.  The threshold is ceil(0.5 * N).
+_ITEMSETS_CTE = r"""
+WITH RECURSIVE b AS (
+  SELECT list_sort(list_distinct(list_filter(
+           regexp_split_to_array(items, '[\s\x{0B}\x{85}\p{Z}]+'), lambda x: x <> ''))) AS items
+  FROM baskets
+), n AS (SELECT count(*) AS n, ceil(0.5 * count(*)) AS m FROM b),
+single AS (
+  SELECT item, count(*) AS freq FROM (SELECT unnest(items) AS item FROM b)
+  GROUP BY item HAVING count(*) >= (SELECT m FROM n)
+),
+sets(items, freq) AS (
+  SELECT [item], freq FROM single
+  UNION ALL
+  SELECT list_append(s.items, i.item),
+         (SELECT count(*) FROM b WHERE list_has_all(b.items, list_append(s.items, i.item)))
+  FROM sets s JOIN single i ON i.item > s.items[-1]
+  WHERE (SELECT count(*) FROM b WHERE list_has_all(b.items, list_append(s.items, i.item))) >= (SELECT m FROM n)
+)
+"""
+
+BASKET_ITEMSETS_SQL = _ITEMSETS_CTE + "SELECT items, len(items)::INTEGER AS size, freq FROM sets"
+
+BASKET_ITEMSETS_2_3_SQL = _ITEMSETS_CTE + (
+    "SELECT items, len(items)::INTEGER AS size, freq FROM sets WHERE len(items) BETWEEN 2 AND 3"
+)
+
+_RULES_CTE = _ITEMSETS_CTE + """
+, cons AS (SELECT items, freq, unnest(items) AS consequent FROM sets WHERE len(items) >= 2),
+rules AS (
+  SELECT list_filter(c.items, lambda x: x <> c.consequent) AS antecedent, c.consequent,
+         c.freq / a.freq AS confidence, c.freq / n.n AS support,
+         (c.freq / a.freq) / (one.freq / n.n) AS lift
+  FROM cons c
+  JOIN sets a ON a.items = list_filter(c.items, lambda x: x <> c.consequent)
+  JOIN single one ON one.item = c.consequent
+  CROSS JOIN n
+  WHERE c.freq / a.freq >= 0.8
+)
+"""
+
+BASKET_RULES_SQL = _RULES_CTE + "SELECT antecedent, consequent, confidence, support, lift FROM rules"
+
+ALSO_BOUGHT_SQL = _RULES_CTE + """
+SELECT array_to_string(antecedent, ',') AS key, len(antecedent)::INTEGER AS size,
+       list({'item': consequent, 'confidence': confidence} ORDER BY confidence DESC, consequent ASC) AS recs
+FROM rules GROUP BY antecedent
+"""
+
+BASKET_RULES_JOB_SQL = _RULES_CTE + """
+SELECT array_to_string(antecedent, ',') AS key, len(antecedent)::INTEGER AS size,
+       array_to_string(antecedent, ',') || ': ' ||
+         string_agg(consequent || ' (' || round(confidence, 4)::VARCHAR || ')', ', '
+                    ORDER BY confidence DESC, consequent ASC) AS line
+FROM rules GROUP BY antecedent
+"""

@@ -245,3 +245,28 @@ def survival_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = load(spark, data_dir, "passengers").where(F.col("sex").isNotNull() & F.col("survived").isNotNull())
     return chi_square_independence(df, "sex", "survived")
+
+
+PASSENGER_FEATURES_SQL = """
+WITH m AS (SELECT avg(age) AS mean_age FROM passengers),
+s AS (SELECT list(DISTINCT sex ORDER BY sex) AS sexes FROM passengers WHERE sex IS NOT NULL),
+p AS (
+  SELECT passenger_id, survived::DOUBLE AS label, pclass::DOUBLE AS pclass,
+         CASE WHEN sex IS NOT DISTINCT FROM 'male' THEN 1.0 ELSE 0.0 END AS is_male,
+         coalesce(age, m.mean_age) AS age, sibsp::DOUBLE AS sibsp, parch::DOUBLE AS parch,
+         coalesce(fare, 0.0) AS fare,
+         list_transform(s.sexes, lambda v: CASE WHEN sex IS NOT DISTINCT FROM v THEN 1.0 ELSE 0.0 END) AS sex_hot
+  FROM passengers, m, s
+), q AS (
+  SELECT *, CASE WHEN age < 16 THEN 'child' WHEN age < 26 THEN 'young' WHEN age < 61 THEN 'middle'
+                 ELSE 'old' END AS band
+  FROM p
+)
+SELECT passenger_id, label,
+       [pclass, is_male, age, sibsp, parch, fare] AS f1,
+       list_concat([pclass, age, sibsp, parch, fare], sex_hot) AS f2,
+       list_concat([pclass, sibsp, parch, fare], sex_hot,
+                   list_transform(['child', 'middle', 'old', 'young'],
+                                  lambda b: CASE WHEN band = b THEN 1.0 ELSE 0.0 END)) AS f3
+FROM q
+"""
