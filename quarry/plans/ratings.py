@@ -338,7 +338,8 @@ def rating_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = load(spark, data_dir, "ratings")
     total = raw.select(F.count(F.lit(1))).scalar()
-    month = F.date_format(F.timestamp_seconds("rated_at"), "yyyy-MM")
+    # UTC calendar month from whole days since the epoch: independent of the session time zone.
+    month = F.date_format(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")), "yyyy-MM")
     return (
         validity(raw)
         .where(F.col("reason").isNotNull())
