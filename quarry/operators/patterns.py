@@ -78,3 +78,19 @@ def sequential_patterns(sequences: DataFrame, column: str, min_support: float, m
         "freq",
         format_sequence("pattern").alias("text"),
     )
+
+
+def build_sequences(df: DataFrame, key: str, step: str, item: str) -> DataFrame:
+    """Per ``key``, the ``step``-ordered list of each step's distinct items (sorted).
+
+    One grouped aggregate per (key, step), then one per key over at most one
+    entry per step, so a key's list is bounded by its number of steps.
+    """
+    steps = df.where(F.col(item).isNotNull()).groupBy(key, step).agg(
+        F.array_sort(F.collect_set(item)).alias("_items")
+    )
+    return (
+        steps.groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct(F.col(step).alias("s"), F.col("_items").alias("i")))).alias("_l"))
+        .select(key, F.transform("_l", lambda x: x["i"]).alias("sequence"))
+    )

@@ -209,3 +209,16 @@ def test_kmeans_operators_assign_the_nearest_centre(spark):
         assert r.cluster == int(np.argmin(d)) and math.isclose(r.distance, d.min(), rel_tol=1e-9)
     cells = cluster.cluster_centers(model, spark).collect()
     assert len(cells) == 6 and all(math.isclose(c.value, centres[c.cluster, c.dim]) for c in cells)
+
+
+def test_build_sequences_and_align_series(spark):
+    from quarry.operators.patterns import build_sequences
+
+    rows = [(1, 2, "b"), (1, 1, "a"), (1, 2, "a"), (1, 2, "b"), (2, 5, "c"), (2, 5, None)]
+    df = spark.createDataFrame(rows, "k int, day int, item string")
+    got = {r.k: r.sequence for r in build_sequences(df, "k", "day", "item").collect()}
+    assert got == {1: [["a"], ["a", "b"]], 2: [["c"]]}
+    xs = spark.createDataFrame([(0, 1.0), (1, 2.0), (2, 4.0)], "pos int, value double")
+    ys = spark.createDataFrame([(0, 10.0), (1, 20.0), (3, 99.0)], "pos int, value double")
+    aligned = sorted(tuple(r) for r in stats.align_series(xs, ys).collect())
+    assert aligned == [(0, 1.0, 10.0), (1, 2.0, 20.0)]
