@@ -1,17 +1,19 @@
 """Structured Streaming jobs over the raw tables read as streams of Parquet files.
 
-Every job keeps its checkpoint (source offsets and operator state) and its
-target snapshot table below ``<work>/<job>/<source-hash>``, so a stop and a
-restart resume where they left off: files already processed are not read
-again and replayed batches rewrite the same snapshot.  Runs use the
-``availableNow`` trigger: process everything that has arrived, in as many
-micro-batches as the source offers, then stop.
+Every job keeps its stream checkpoint (source offsets, and de-duplication
+state where a job needs it) and its merge-on-read result table below
+``<work>/<job>/<version>-<source-hash>``.  A stop and a restart resume where
+they left off: files already processed are not read again, and a replayed
+micro-batch rewrites its own delta instead of adding a second one.  Each
+micro-batch writes only its own reduced rows, so its cost follows the batch,
+not the table.  Runs use the ``availableNow`` trigger: process everything that
+has arrived, in as many micro-batches as the source offers, then stop.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +26,12 @@ from quarry.plans.ratings import latest_per_pair, validity
 from quarry.plans.taxis import typed_fixes
 from quarry.session import ensure_checkpoint_dir, hadoop_fs, job_dir
 from quarry.sources.tables import SCHEMAS, load, table_path
-from quarry.streaming.sink import Merge, SnapshotTable, add_by_key, replace_by_key
+from quarry.streaming.sink import MergeOnReadTable, Reduce, sum_by_key
 
 # Version of the streaming queries' shapes.  A checkpoint only resumes the query
-# that wrote it, so a change to a job's stateful plan takes a new version and
-# with it fresh state folders.
-STATE_VERSION = "v3"
+# that wrote it, so a change to a job's plan takes a new version and with it
+# fresh state folders.
+STATE_VERSION = "v4"
 
 
 def _state_root(spark: SparkSession, job: str, source: str) -> str:
@@ -52,42 +54,42 @@ def _read_stream(spark: SparkSession, name: str, source: str, max_files: int | N
     return reader.parquet(source)
 
 
-def run_upserts(
+def run_to_end(
     stream: DataFrame,
     root: str,
-    keys: Sequence[str],
-    output_mode: str = "update",
-    merge: Merge | None = None,
-    prepare=None,
-) -> SnapshotTable:
-    """Drive ``stream`` to the end of its input, upserting each batch into a snapshot table.
-
-    ``prepare(batch_df, batch_id)`` may turn the raw batch into the rows to merge
-    (and write side outputs); by default the batch rows are merged as they are.
+    schema: str,
+    reduce: Reduce,
+    prepare: Callable[[DataFrame, int], DataFrame],
+) -> DataFrame:
+    """Drive ``stream`` to the end of its input; return the folded result table.
+
+    ``prepare(batch_df, batch_id)`` reduces a micro-batch to its delta rows
+    (one per key) and may write side outputs; the delta is committed under the
+    batch id, so replays overwrite it.
     """
     spark = stream.sparkSession
     ensure_checkpoint_dir(spark)
-    table = SnapshotTable(spark, root + "/table")
-    how = merge or replace_by_key(keys)
+    table = MergeOnReadTable(spark, root + "/table", schema, reduce)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch, batch_id) if prepare else batch
-        table.commit(rows, batch_id, how)
+        table.commit(prepare(batch, batch_id), batch_id)
 
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("append")
         .foreachBatch(each_batch)
         .option("checkpointLocation", root + "/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table
+    return table.read()
 
 
-def _final(table: SnapshotTable, schema: str) -> DataFrame:
-    current = table.read()
-    return current if current is not None else table.spark.createDataFrame([], schema)
+def _counts(keys: list[str]) -> Callable[[DataFrame, int], DataFrame]:
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+    return prepare
 
 
 # ---------------------------------------------------------------- ratings
@@ -99,34 +101,38 @@ def streaming_movie_rating_stats(
     """Per-movie count, mean and latest time of distinct valid ratings, kept current by a stream.
 
     Exact repeated rows are dropped by streaming de-duplication (its state lives
-    in the checkpoint), then counts and sums are a streaming aggregate whose
-    updated rows replace the stored ones.
+    in the checkpoint), so every row reaching a batch is new; each batch adds
+    its per-movie count, rating sum and latest time, and readers fold the
+    batches (sums, and the maximum time).
     """
     source = source or table_path(data_dir, "ratings")
     root = _state_root(spark, "streaming_movie_rating_stats", source)
     stream = _read_stream(spark, "ratings", source, max_files)
-    agg = (
+    fresh = (
         stream.dropDuplicates(["user_id", "movie_id", "rating", "rated_at"])
         .transform(validity)
         .where(F.col("reason").isNull())
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.max("rated_at").alias("last_at"))
     )
-    table = run_upserts(agg, root, ["movie_id"])
-    stats = _final(table, "movie_id bigint, n bigint, total double, last_at bigint")
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy("movie_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.max("rated_at").alias("last_at")
+        )
+
+    def fold(deltas: DataFrame) -> DataFrame:
+        return deltas.groupBy("movie_id").agg(
+            F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_at").alias("last_at")
+        )
+
+    stats = run_to_end(fresh, root, "movie_id bigint, n bigint, total double, last_at bigint", fold, prepare)
     return stats.select("movie_id", "n", (F.col("total") / F.col("n")).alias("mean_rating"), "last_at")
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
     """Latest rating per (user, movie), ties to the higher rating (see ``latest_per_pair``)."""
-    return latest_per_pair(rows.withColumn("n_seen", F.lit(1).cast("bigint"))).drop("n_seen")
-
-
-def _keep_latest(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert where a row replaces the stored one only if it is later (or as late with a higher rating)."""
-    if previous is None:
-        return updates
-    return _latest_per_key(previous.unionByName(updates))
+    return latest_per_pair(rows.select("user_id", "movie_id", "rating", "rated_at").withColumn(
+        "n_seen", F.lit(1).cast("bigint")
+    )).drop("n_seen")
 
 
 def ratings_latest_upsert(
@@ -135,7 +141,9 @@ def ratings_latest_upsert(
     """Merge streamed ratings into the current-rating table; late rows never win over newer ones.
 
     Invalid rows of each batch go to ``quarantine/batch=<id>``; valid rows are
-    reduced to one per key within the batch and merged with the stored table.
+    reduced to one per key within the batch.  The table is the fold of all
+    batch deltas by the same rule (latest time, then highest rating), which is
+    associative and commutative, so arrival order and batching cannot change it.
     """
     source = source or table_path(data_dir, "ratings")
     root = _state_root(spark, "ratings_latest_upsert", source)
@@ -148,8 +156,9 @@ def ratings_latest_upsert(
         )
         return _latest_per_key(tagged.where(F.col("reason").isNull()))
 
-    table = run_upserts(stream, root, ["user_id", "movie_id"], "append", _keep_latest, prepare)
-    return _final(table, "user_id bigint, movie_id bigint, rating double, rated_at bigint")
+    return run_to_end(
+        stream, root, "user_id bigint, movie_id bigint, rating double, rated_at bigint", _latest_per_key, prepare
+    )
 
 
 # ---------------------------------------------------------------- text
@@ -162,10 +171,8 @@ def streaming_review_word_counts(
     source = source or table_path(data_dir, "reviews")
     root = _state_root(spark, "streaming_review_word_counts", source)
     stream = _read_stream(spark, "reviews", source, max_files)
-    counts = stream.select(F.explode(space_tokens("text", keep_empty=True)).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return _final(run_upserts(counts, root, ["word"]), "word string, n bigint")
+    words = stream.select(F.explode(space_tokens("text", keep_empty=True)).alias("word"))
+    return run_to_end(words, root, "word string, n bigint", sum_by_key(["word"], ["n"]), _counts(["word"]))
 
 
 def streaming_headline_category_counts(
@@ -182,8 +189,8 @@ def streaming_headline_category_counts(
         F.date_from_unix_date(F.floor(F.unix_seconds(published) / 86400).cast("int")).alias("day"),
         F.when(label >= 0, F.element_at(names, label.cast("int") + 1)).otherwise("unknown").alias("category"),
     ).where(F.col("day").isNotNull())
-    counts = rows.groupBy("day", "category").agg(F.count(F.lit(1)).alias("n"))
-    return _final(run_upserts(counts, root, ["day", "category"]), "day date, category string, n bigint")
+    keys = ["day", "category"]
+    return run_to_end(rows, root, "day date, category string, n bigint", sum_by_key(keys, ["n"]), _counts(keys))
 
 
 # ---------------------------------------------------------------- taxis and plays
@@ -194,10 +201,10 @@ def streaming_taxi_cell_counts(
 ) -> DataFrame:
     """Fixes per 0.01-degree cell and zone-less hour, with no fix ever dropped for lateness.
 
-    The stream keeps no operator state: each micro-batch counts its own fixes
-    per (cell, hour) and those counts are added to the stored table.  A fix
-    arriving hours or days after its hour (late or repeated fixes) still lands
-    in its hour, and the only state is the result table itself.
+    Each micro-batch counts its own fixes per (cell, hour) and those counts are
+    added to the table.  A fix arriving hours or days after its hour (late or
+    repeated fixes) still lands in its hour; there is no operator state to
+    expire.
     """
     source = source or table_path(data_dir, "taxi_points")
     root = _state_root(spark, "streaming_taxi_cell_counts", source)
@@ -210,12 +217,10 @@ def streaming_taxi_cell_counts(
             F.year("ts"), F.month("ts"), F.dayofmonth("ts"), F.hour("ts"), F.lit(0), F.lit(0)
         ).alias("hour"),
     )
-
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-
-    table = run_upserts(fixes, root, keys, "append", add_by_key(keys, ["n"]), prepare)
-    return _final(table, "cell_lat double, cell_lon double, hour timestamp_ntz, n bigint")
+    return run_to_end(
+        fixes, root, "cell_lat double, cell_lon double, hour timestamp_ntz, n bigint",
+        sum_by_key(keys, ["n"]), _counts(keys),
+    )
 
 
 def streaming_artist_play_totals(
@@ -223,26 +228,32 @@ def streaming_artist_play_totals(
 ) -> DataFrame:
     """Total plays, distinct listeners and rows per canonical artist, kept current by a stream.
 
-    The stream keeps one state row per (artist, user) pair, so listener counts
-    stay exact; the per-artist totals are rolled up from the stored pair table.
+    Deltas are per (artist, user) sums and row counts, so listener counts stay
+    exact; the per-artist totals are rolled up from the folded pair table.
     """
     source = source or table_path(data_dir, "plays")
     root = _state_root(spark, "streaming_artist_play_totals", source)
     stream = _read_stream(spark, "plays", source, max_files)
     lookup = broadcast_if_small(alias_map(load(spark, data_dir, "artist_aliases")))
-    pairs = (
+    plays = (
         stream.where(F.col("play_count").isNotNull())
         .join(lookup, stream["artist_id"] == lookup["alias_id"], "left")
         .select("user_id", F.coalesce(F.col("canonical_id"), F.col("artist_id")).alias("artist_id"), "play_count")
-        .groupBy("artist_id", "user_id")
-        .agg(F.sum("play_count").alias("total"), F.count(F.lit(1)).alias("n_rows"))
     )
-    table = run_upserts(pairs, root, ["artist_id", "user_id"])
-    stored = _final(table, "artist_id bigint, user_id bigint, total bigint, n_rows bigint")
-    return stored.groupBy("artist_id").agg(
+    keys = ["artist_id", "user_id"]
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy(*keys).agg(F.sum("play_count").alias("total"), F.count(F.lit(1)).alias("n_rows"))
+
+    pairs = run_to_end(
+        plays, root, "artist_id bigint, user_id bigint, total bigint, n_rows bigint",
+        sum_by_key(keys, ["total", "n_rows"]), prepare,
+    )
+    return pairs.groupBy("artist_id").agg(
         F.sum("total").alias("total"), F.count(F.lit(1)).alias("n_users"), F.sum("n_rows").alias("n_rows")
     )
 
+
 # ---------------------------------------------------------------- the results as DuckDB SQL (used by the tests)
 # What each stream's final table equals once the whole source has arrived,
 # whatever the batching or arrival order.

@@ -1,11 +1,17 @@
-"""A keyed snapshot table for ``foreachBatch`` upserts, with exactly-once replays.
-
-Each micro-batch ``b`` writes a complete new snapshot ``v=<b>`` computed from
-the newest committed snapshot older than ``b`` and the batch's rows.  A batch
-that Spark replays after a failure recomputes the same snapshot from the same
-predecessor, so replays never double count; readers take the newest snapshot
-whose write finished (it has a ``_SUCCESS`` marker).  Snapshots written
-earlier in the same run are removed once a newer one is committed.
+"""A keyed merge-on-read table for ``foreachBatch`` upserts, with exactly-once replays.
+
+Each micro-batch ``b`` writes only its own rows (already reduced to one row per
+key within the batch) as the partition ``batch=b`` of a delta folder.  Writing
+that partition with overwrite makes a replayed batch (after a failure) replace
+its own delta instead of adding a second copy, so replays never double count,
+and a batch costs in proportion to its own size rather than the table's.
+
+Readers fold all deltas with the table's reduce rule:
+
+* ``latest_batch_wins``: the row from the newest batch per key (for streaming
+  aggregates whose updated rows carry cumulative values);
+* ``sum_by_key``: the per-key sum over batches (for additive counts);
+* any other rule over the union of deltas (for example "latest event wins").
 """
 
 from __future__ import annotations
@@ -15,58 +21,57 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import hadoop_fs, list_subdirs, path_exists
+from quarry.session import list_subdirs
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+Reduce = Callable[[DataFrame], DataFrame]
+BATCH = "_batch"
 
 
-def replace_by_key(keys: Sequence[str]) -> Merge:
-    """Merge that replaces stored rows by the batch rows with the same key."""
+def latest_batch_wins(keys: Sequence[str], values: Sequence[str]) -> Reduce:
+    """Per key, the values of the newest batch that wrote the key."""
 
-    def merge(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if previous is None:
-            return updates
-        return previous.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+    def reduce(deltas: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH))
+        return deltas.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
-    return merge
+    return reduce
 
 
-def add_by_key(keys: Sequence[str], values: Sequence[str]) -> Merge:
-    """Merge that adds the batch's counts to the stored counts of the same key."""
+def sum_by_key(keys: Sequence[str], values: Sequence[str]) -> Reduce:
+    """Per key, the sum of every batch's values."""
 
-    def merge(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
-        both = updates if previous is None else previous.unionByName(updates)
-        return both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    def reduce(deltas: DataFrame) -> DataFrame:
+        return deltas.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
-    return merge
+    return reduce
 
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
+class MergeOnReadTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str, reduce: Reduce):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: list[int] = []
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_subdirs(self.spark, self.root):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed snapshot (older than ``before`` when given), or None."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(self._path(vs[-1])) if vs else None
-
-    def commit(self, updates: DataFrame, batch_id: int, merge: Merge) -> None:
-        previous = self.read(before=batch_id)
-        merge(previous, updates).write.mode("overwrite").parquet(self._path(batch_id))
-        for old in self._written:
-            if old < batch_id:
-                fs, jpath = hadoop_fs(self.spark, self._path(old))
-                fs.delete(jpath, True)
-        self._written = [batch_id]
+        self.schema = schema
+        self.reduce = reduce
+
+    def commit(self, rows: DataFrame, batch_id: int) -> None:
+        """Write (or, on replay, rewrite) the delta of one micro-batch."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def deltas(self) -> DataFrame | None:
+        """All committed deltas with their batch number, or None before the first batch."""
+        batches = [d for d in list_subdirs(self.spark, self.root) if d.startswith("batch=")]
+        if not batches:
+            return None
+        return (
+            self.spark.read.schema(f"{self.schema}, batch bigint")
+            .option("basePath", self.root)
+            .parquet(*[f"{self.root}/{d}" for d in batches])
+            .withColumnRenamed("batch", BATCH)
+        )
+
+    def read(self) -> DataFrame:
+        """The current table: the deltas folded with the table's reduce rule."""
+        deltas = self.deltas()
+        if deltas is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.reduce(deltas)
