@@ -46,3 +46,19 @@ def test_restart_and_late_files(spark, sf, scratch, job, table, sql, reverse):
     _land(src_path, source, [3, 4], 5, reverse)
     final = run(spark, sf, source=source, max_files=1)
     assert_same(final, sf, getattr(jobs, sql))
+
+
+def test_replayed_batches_are_not_counted_twice(spark, scratch):
+    from quarry.streaming.sink import MergeOnReadTable, latest_batch_wins, sum_by_key
+
+    schema = "k string, n bigint"
+    added = MergeOnReadTable(spark, os.path.join(scratch, "sum"), schema, sum_by_key(["k"], ["n"]))
+    assert added.read().count() == 0
+    added.commit(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    added.commit(spark.createDataFrame([("a", 5)], schema), 1)
+    added.commit(spark.createDataFrame([("a", 5)], schema), 1)  # the same batch replayed
+    assert {r.k: r.n for r in added.read().collect()} == {"a": 6, "b": 2}
+    latest = MergeOnReadTable(spark, os.path.join(scratch, "latest"), schema, latest_batch_wins(["k"], ["n"]))
+    latest.commit(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    latest.commit(spark.createDataFrame([("a", 7)], schema), 1)
+    assert {r.k: r.n for r in latest.read().collect()} == {"a": 7, "b": 2}
