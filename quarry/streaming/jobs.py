@@ -65,7 +65,8 @@ def run_to_end(
 
     ``prepare(batch_df, batch_id)`` reduces a micro-batch to its delta rows
     (one per key) and may write side outputs; the delta is committed under the
-    batch id, so replays overwrite it.
+    batch id, so replays overwrite it.  Once many deltas have piled up they are
+    folded into a base so reads stay cheap.
     """
     spark = stream.sparkSession
     ensure_checkpoint_dir(spark)
@@ -82,6 +83,7 @@ def run_to_end(
         .start()
     )
     query.awaitTermination()
+    table.compact()
     return table.read()
 
 

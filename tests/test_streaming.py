@@ -62,3 +62,21 @@ def test_replayed_batches_are_not_counted_twice(spark, scratch):
     latest.commit(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
     latest.commit(spark.createDataFrame([("a", 7)], schema), 1)
     assert {r.k: r.n for r in latest.read().collect()} == {"a": 7, "b": 2}
+
+
+def test_compaction_keeps_the_folded_table(spark, scratch):
+    from quarry.streaming.sink import MergeOnReadTable, sum_by_key
+
+    schema = "k string, n bigint"
+    table = MergeOnReadTable(spark, os.path.join(scratch, "c"), schema, sum_by_key(["k"], ["n"]))
+    for b in range(5):
+        table.commit(spark.createDataFrame([("a", 1), (f"x{b}", b)], schema), b)
+    before = {r.k: r.n for r in table.read().collect()}
+    assert table.compact(min_deltas=3)
+    assert not os.path.exists(os.path.join(scratch, "c", "batch=0"))
+    table.commit(spark.createDataFrame([("a", 10)], schema), 5)
+    after = {r.k: r.n for r in table.read().collect()}
+    assert after == {**before, "a": before["a"] + 10}
+    # A fresh reader of the same folder (a later run) sees the same table.
+    again = MergeOnReadTable(spark, os.path.join(scratch, "c"), schema, sum_by_key(["k"], ["n"]))
+    assert {r.k: r.n for r in again.read().collect()} == after
