@@ -3,6 +3,8 @@ the explicit ALS recommender with its exports, evaluation and persistence."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,8 @@ from quarry.functions.columns import safe_div, split_side
 from quarry.operators import recommend
 from quarry.operators.metrics import regression_metrics
 from quarry.operators.relational import pair_products
-from quarry.session import fresh_dir, job_dir
-from quarry.sources.tables import load
+from quarry.session import fresh_dir, hadoop_fs, job_dir, path_exists
+from quarry.sources.tables import load, table_path
 
 RANK, MAX_ITER, REG, SEED = 10, 20, 0.01, 42
 _MIN_LONG = -(2**63)
@@ -199,13 +201,37 @@ def fit_movie_model(clean: DataFrame, **kw) -> ALSModel:
     return recommend.fit_als(clean, "user_id", "movie_id", "rating", **params)
 
 
+def _input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of an input file or folder: path, total size and latest modification time."""
+    fs, jpath = hadoop_fs(spark, path)
+    summary = fs.getContentSummary(jpath)
+    newest = max(st.getModificationTime() for st in fs.listStatus(jpath))
+    return hashlib.md5(f"{path}:{summary.getLength()}:{newest}".encode()).hexdigest()[:16]
+
+
+def shared_movie_model(spark: SparkSession, data_dir: str, clean: DataFrame) -> ALSModel:
+    """The explicit model of all clean ratings, fitted once per input and reused.
+
+    The fitted model is saved under a key made of the ratings input's identity
+    and the model settings; jobs that need "the model" load it instead of
+    refitting.  Fits are seeded, so a reload equals a refit on the same input.
+    """
+    key = _input_fingerprint(spark, table_path(data_dir, "ratings"))
+    path = job_dir(spark, "movie_model", f"{key}-r{RANK}-i{MAX_ITER}-g{REG}-s{SEED}")
+    if path_exists(spark, path + "/metadata/_SUCCESS"):
+        return ALSModel.load(path)
+    model = fit_movie_model(clean)
+    model.write().overwrite().save(path)
+    return model
+
+
 def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ratings(load(spark, data_dir, "ratings")).select("user_id", "movie_id", "rating").cache()
 
 
 def movie_als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie latent factor tables of the explicit model, stacked by side."""
-    model = fit_movie_model(_training_table(spark, data_dir))
+    model = shared_movie_model(spark, data_dir, _training_table(spark, data_dir))
     users = recommend.factor_table(model, "user").withColumn("side", F.lit("user"))
     movies = recommend.factor_table(model, "item").withColumn("side", F.lit("movie"))
     return users.unionByName(movies).select("side", "id", "factors")
@@ -213,14 +239,14 @@ def movie_als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every movie, the ``k`` users with the highest factor dot product."""
-    model = fit_movie_model(_training_table(spark, data_dir))
+    model = shared_movie_model(spark, data_dir, _training_table(spark, data_dir))
     return recommend.top_k(model, k, "item", "movie_id", "user_id")
 
 
 def movie_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for the held-out (user, movie) pairs with the model fitted on all clean ratings."""
     clean = _training_table(spark, data_dir)
-    model = fit_movie_model(clean)
+    model = shared_movie_model(spark, data_dir, clean)
     pairs = holdout_split(clean).where(F.col("side") == "test").select("user_id", "movie_id")
     return recommend.score_pairs(model, pairs, "user_id", "movie_id").select(
         "user_id", "movie_id", "prediction"
@@ -253,7 +279,7 @@ def movie_als_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the explicit model to a fresh folder, load it, and score test pairs with both."""
     clean = _training_table(spark, data_dir)
-    model = fit_movie_model(clean)
+    model = shared_movie_model(spark, data_dir, clean)
     path = fresh_dir(spark, "movie_model_roundtrip", "model")
     model.write().save(path)
     loaded = ALSModel.load(path)
@@ -280,7 +306,7 @@ def movie_recommender(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """
     out = job_dir(spark, "movie_recommender")
     clean = ingest_ratings(spark, data_dir).select("user_id", "movie_id", "rating").cache()
-    model = fit_movie_model(clean)
+    model = shared_movie_model(spark, data_dir, clean)
 
     scored = recommend.score_pairs(model, clean, "user_id", "movie_id")
     regression_metrics(scored, "rating", "prediction").write.mode("overwrite").parquet(out + "/metrics")
