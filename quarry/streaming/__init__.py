@@ -1,0 +1 @@
+"""Structured Streaming jobs and the merge-on-read table they write."""
