@@ -3,8 +3,6 @@ the explicit ALS recommender with its exports, evaluation and persistence."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from quarry.functions.columns import safe_div, split_side
 from quarry.operators import recommend
 from quarry.operators.metrics import regression_metrics
 from quarry.operators.relational import pair_products
-from quarry.session import fresh_dir, hadoop_fs, job_dir, path_exists
+from quarry.session import fresh_dir, input_fingerprint, job_dir, path_exists
 from quarry.sources.tables import load, table_path
 
 RANK, MAX_ITER, REG, SEED = 10, 20, 0.01, 42
@@ -201,14 +199,6 @@ def fit_movie_model(clean: DataFrame, **kw) -> ALSModel:
     return recommend.fit_als(clean, "user_id", "movie_id", "rating", **params)
 
 
-def _input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of an input file or folder: path, total size and latest modification time."""
-    fs, jpath = hadoop_fs(spark, path)
-    summary = fs.getContentSummary(jpath)
-    newest = max(st.getModificationTime() for st in fs.listStatus(jpath))
-    return hashlib.md5(f"{path}:{summary.getLength()}:{newest}".encode()).hexdigest()[:16]
-
-
 def shared_movie_model(spark: SparkSession, data_dir: str, clean: DataFrame) -> ALSModel:
     """The explicit model of all clean ratings, fitted once per input and reused.
 
@@ -216,7 +206,7 @@ def shared_movie_model(spark: SparkSession, data_dir: str, clean: DataFrame) ->
     and the model settings; jobs that need "the model" load it instead of
     refitting.  Fits are seeded, so a reload equals a refit on the same input.
     """
-    key = _input_fingerprint(spark, table_path(data_dir, "ratings"))
+    key = input_fingerprint(spark, table_path(data_dir, "ratings"))
     path = job_dir(spark, "movie_model", f"{key}-r{RANK}-i{MAX_ITER}-g{REG}-s{SEED}")
     if path_exists(spark, path + "/metadata/_SUCCESS"):
         return ALSModel.load(path)
