@@ -13,7 +13,8 @@ bytes alone, and neighbours filed under the same one form a stretch.
 1. A stretch whose name occurs nowhere else is settled: no string in it repeats.
 2. A stretch that occurs again as a whole is settled too: all its strings repeat.
 3. Where stretches share a name but differ, at the ends of repeated passages, one
-   of each kind is compared string by string.
+   of each kind is split into shorter ones, named by the bytes that all their
+   strings have in common, and settled the same way; at last string by string.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ from quarry.llm.staging import broadcast_if_small, documents, staged
 #: Bytes of a string that counts as repeated, and of the names it is made of.
 LENGTH = 200
 HALF = LENGTH // 2
+#: Strings in a stretch after each split.
+WIDTHS = (8, 1)
 #: Strings that are named at a time.
 _BLOCK = 1 << 19
-_DOC = "doc struct<id:long,print:long>"
+_STRETCH = "doc struct<id:long,print:long>, first int, last int, anchor int, name long, whole long"
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -75,8 +78,20 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
+def _whole(names: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Name of all bytes in the strings first..last."""
+    return _pair(_pair(names[first], names[first + HALF]), names[last + HALF]) + (last - first).astype(np.uint64)
+
+
+def _rows(docs: pa.Array, row: np.ndarray, places: list[np.ndarray], names: list[np.ndarray]) -> pa.RecordBatch:
+    columns = [pa.array(p.astype(np.int32)) for p in places] + [pa.array(n.view(np.int64)) for n in names]
+    return pa.RecordBatch.from_arrays(
+        [docs.take(pa.array(row)), *columns], ["doc", "first", "last", "anchor", "name", "whole"]
+    )
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, text) to (doc, first, last, name, whole): strings first..last are filed under one name."""
+    """(doc, text) to stretches: strings first..last are filed under the name at ``anchor``."""
     mask = np.uint64(_BLOCK * 2 - 1)
     for batch in batches:
         data, offsets = _bytes_of(batch.column(1))
@@ -90,28 +105,36 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc = np.searchsorted(starts, first + at, "right") - 1
             last = np.minimum(np.append(first[1:], len(chosen)) - 1, ends[doc] - LENGTH - at)
             doc, first, last = (x[last >= first] for x in (doc, first, last))
-            whole = _pair(_pair(names[first], names[first + HALF]), names[last + HALF]) + (last - first).astype(np.uint64)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(doc)), pa.array((first + at - starts[doc]).astype(np.int32)),
-                pa.array((last + at - starts[doc]).astype(np.int32)),
-                pa.array(names[chosen[first]].view(np.int64)), pa.array(whole.view(np.int64)),
-            ], ["doc", "first", "last", "name", "whole"])
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, text, stretches) to (doc, at, a, b): both half names of every string in the stretches."""
-    for batch in batches:
-        data, offsets = _bytes_of(batch.column(1))
-        for row, stretches in enumerate(batch.column(2).to_pylist()):
-            at = [np.arange(s["first"], s["last"] + 1) for s in stretches]
-            names = [half_names(data[offsets[row] + a[0] : offsets[row] + a[-1] + LENGTH]) for a in at]
-            a = np.concatenate([n[: len(x)] for n, x in zip(names, at, strict=True)])
-            b = np.concatenate([n[HALF:] for n in names])
-            at = np.concatenate(at).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(np.full(len(at), row))), pa.array(at), pa.array(a.view(np.int64)),
-                pa.array(b.view(np.int64)),
-            ], ["doc", "at", "a", "b"])
+            places = [first, last, chosen[first]]
+            yield _rows(
+                batch.column(0), doc, [p + at - starts[doc] for p in places],
+                [names[chosen[first]], _whole(names, first, last)],
+            )
+
+
+def _split(width: int):
+    """(doc, text, stretches) to stretches of ``width`` strings at most, cut at equal distances from the anchor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = _bytes_of(batch.column(1))
+            rows, found = [], []
+            for row, stretches in enumerate(batch.column(2).to_pylist()):
+                for s in stretches:
+                    base, anchor = s["first"], s["anchor"]
+                    at = offsets[row] + base
+                    names = half_names(data[at : at + s["last"] - base + LENGTH])
+                    group = np.arange((anchor - s["last"]) // width, (anchor - base) // width + 1)
+                    latest = anchor - base - width * group  # of the strings such a stretch can have
+                    first, last = np.maximum(latest - width + 1, 0), np.minimum(latest, s["last"] - base)
+                    common = _pair(names[latest], names[latest - width + 1 + HALF])
+                    rows.append(np.full(len(group), row))
+                    found.append((first + base, last + base, np.full(len(group), anchor), common,
+                                  _whole(names, first, last)))
+            *places, common, whole = (np.concatenate(c) for c in zip(*found, strict=True))
+            yield _rows(batch.column(0), np.concatenate(rows), places, [common, whole])
+
+    return run
 
 
 def _cut_out(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
@@ -144,6 +167,22 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _settled(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stretches that repeat as a whole, and per text one of each kind that still has to be split."""
+    place = F.struct("doc", "first", "last", "anchor")
+    kinds = staged(
+        stretches.groupBy("name", "whole").agg(F.count("*").alias("times"), F.min(place).alias("one")), "stretch-kinds"
+    )
+    again = kinds.where("times > 1").select("name", "whole")
+    mixed = kinds.groupBy("name").count().where("count > 1").select("name")
+    samples = (
+        kinds.join(mixed, "name", "left_semi")
+        .groupBy("one.doc")
+        .agg(F.collect_list(F.struct("one.first", "one.last", "one.anchor")).alias("stretches"))
+    )
+    return stretches.join(again, ["name", "whole"]).select("doc", "first", "last"), staged(samples, "to-split")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte that lies in a string of 200 bytes which also starts elsewhere.
 
@@ -159,35 +198,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.struct(F.col(id_col).cast("long").alias("id"), print_.alias("print")).alias("doc"),
         F.col(text_col).alias("text"),
     )
-    stretches = staged(
-        texts.mapInArrow(_stretches, f"{_DOC}, first int, last int, name long, whole long"), "stretches"
-    )
+    stretches = staged(texts.mapInArrow(_stretches, _STRETCH), "stretches")
     shared = staged(stretches.groupBy("name").count().where("count > 1").select("name"), "shared-names")
-    shared = staged(stretches.join(broadcast_if_small(shared, 4_000_000), "name", "left_semi"), "shared-stretches")
-
-    place = F.struct("doc", "first", "last")
-    kinds = staged(
-        shared.groupBy("name", "whole").agg(F.count("*").alias("times"), F.min(place).alias("one")), "stretch-kinds"
-    )
-    again = kinds.where("times > 1").select("name", "whole")
-    spans = shared.join(again, ["name", "whole"]).select("doc", "first", "last")
-
-    mixed = kinds.groupBy("name").count().where("count > 1").select("name")
-    samples = staged(
-        kinds.join(mixed, "name", "left_semi")
-        .groupBy("one.doc")
-        .agg(F.collect_list(F.struct("one.first", "one.last")).alias("stretches")),
-        "compared-stretches",
-    )
-    strings = staged(
-        texts.join(broadcast_if_small(samples), "doc").mapInArrow(_strings, f"{_DOC}, at int, a long, b long"),
-        "strings",
-    )
-    equal = strings.groupBy("a", "b").count().where("count > 1").select("a", "b")
-    found = strings.join(equal, ["a", "b"]).select("doc", F.col("at").alias("first"), F.col("at").alias("last"))
-
+    stretches = staged(stretches.join(broadcast_if_small(shared, 4_000_000), "name", "left_semi"), "stretches")
+    spans, mixed = _settled(stretches)
+    for width in WIDTHS:
+        split = texts.join(broadcast_if_small(mixed), "doc").mapInArrow(_split(width), _STRETCH)
+        more, mixed = _settled(staged(split, "stretches"))
+        spans = spans.union(more)
     removed = staged(
-        spans.union(found).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "removed-spans"
+        spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "removed-spans"
     )
     cleaned = texts.join(broadcast_if_small(removed), "doc", "left").select("doc.id", "text", "spans")
     return cleaned.mapInArrow(
