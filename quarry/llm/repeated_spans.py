@@ -137,30 +137,29 @@ def _split(width: int):
     return run
 
 
-def _cut_out(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
-    """Bytes removed, maximal runs removed, and what is left."""
-    removed, runs, end, kept = 0, 0, -1, []
-    for span in sorted(spans, key=lambda s: s["first"]):
-        first, last = span["first"], span["last"] + LENGTH
-        if first > end:
-            kept.append(text[max(end, 0) : first])
-            runs += 1
-            removed += last - first
-            end = last
-        elif last > end:
-            removed += last - end
-            end = last
-    kept.append(text[max(end, 0) :])
-    return removed, runs, b"".join(kept)
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, spans of strings) to (doc, runs): the maximal runs of bytes that the strings cover."""
+    for batch in batches:
+        runs = []
+        for spans in batch.column(1):
+            first, last = (spans.values.field(n).to_numpy() for n in ("first", "last"))
+            order = np.argsort(first, kind="stable")
+            first, end = first[order], np.maximum.accumulate(last[order] + LENGTH)
+            gaps = np.flatnonzero(first[1:] > end[:-1])
+            starts, ends = first[np.append(0, gaps + 1)], end[np.append(gaps, len(end) - 1)]
+            runs.append([{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, kind)], ["doc", "runs"])
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            data = (text or "").encode()
-            removed, runs, kept = _cut_out(data, spans or [])
-            rows.append((len(data), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
+        for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            data, runs = (text or "").encode(), runs or []
+            bounds = [0, *(b for run in runs for b in (run["start"], run["end"])), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
+            rows.append((len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept))
         columns = [pa.array(list(c)) for c in zip(*rows, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
@@ -203,13 +202,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stretches = staged(stretches.join(broadcast_if_small(shared, 4_000_000), "name", "left_semi"), "stretches")
     spans, mixed = _settled(stretches)
     for width in WIDTHS:
-        split = texts.join(broadcast_if_small(mixed), "doc").mapInArrow(_split(width), _STRETCH)
+        split = texts.join(broadcast_if_small(mixed, items="stretches"), "doc").mapInArrow(_split(width), _STRETCH)
         more, mixed = _settled(staged(split, "stretches"))
         spans = spans.union(more)
-    removed = staged(
-        spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "removed-spans"
-    )
-    cleaned = texts.join(broadcast_if_small(removed), "doc", "left").select("doc.id", "text", "spans")
+    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    runs = "doc struct<id:long,print:long>, runs array<struct<start:int,end:int>>"
+    removed = broadcast_if_small(staged(spans.mapInArrow(_merged, runs), "removed-runs"), items="runs")
+    cleaned = texts.join(removed, "doc", "left").select("doc.id", "text", "runs")
     return cleaned.mapInArrow(
         _cleaned, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     ).withColumnRenamed("id", id_col)

@@ -35,9 +35,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(f"{path}/table")
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS, items: str | None = None) -> DataFrame:
     """Mark a staged table of narrow rows for broadcast if it has at most ``max_rows`` rows.
 
-    A larger table is left to a shuffle join, so the result is the same at every size.
+    For rows that hold a list, the entries of ``items`` count.  A larger table is
+    left to a shuffle join, so the result is the same at every size.
     """
-    return F.broadcast(table) if table.count() <= max_rows else table
+    rows = table.count() if items is None else table.agg(F.sum(F.size(items))).first()[0] or 0
+    return F.broadcast(table) if rows <= max_rows else table
