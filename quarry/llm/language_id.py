@@ -57,7 +57,7 @@ def _cut(word: str) -> list[str]:
 def _logs(table: dict[str, dict], languages: list[str]) -> np.ndarray:
     """Smoothed logarithm of each entry's share in its language."""
     counts = np.array([[by.get(x, 0) for x in languages] for by in table.values()], dtype=float)
-    counts = counts.reshape(-1, len(languages)) + 0.5
+    counts = counts.reshape(len(table), len(languages)) + 0.5
     return np.log(counts / (counts.sum(axis=0) + 1))
 
 
