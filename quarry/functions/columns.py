@@ -80,7 +80,7 @@ def parse_ntz(c: str | Column) -> Column:
     Anything else, including impossible dates, gives null.
     """
     s = col_of(c)
-    full = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    full = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
     short = r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2})$"
 
     def build(pattern: str, with_seconds: bool) -> Column:
@@ -95,10 +95,15 @@ def parse_ntz(c: str | Column) -> Column:
     )
 
 
+#: The last millisecond of the year 9999, where the timestamp range ends.
+LAST_MILLIS = 253_402_300_799_999
+
+
 def parse_epoch_or_text_utc(c: str | Column) -> Column:
     """Unix milliseconds when the text is all digits, else 'YYYY-MM-DD HH:MM:SS' read as UTC."""
     s = col_of(c)
-    millis = F.timestamp_millis(s.try_cast("bigint"))
+    number = s.try_cast("bigint")
+    millis = F.when(number <= LAST_MILLIS, F.timestamp_millis(number))
     text = F.try_to_timestamp(F.concat(s, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
     return (
         F.when(s.rlike(r"^[0-9]+$"), millis)

@@ -41,15 +41,14 @@ def also_bought(rule_table: DataFrame) -> DataFrame:
     Lists are ordered by confidence descending then item ascending; each list
     holds at most one entry per item, so it is bounded by the item alphabet.
     """
-    grouped = rule_table.groupBy(F.array_join("antecedent", ",").alias("key")).agg(
-        F.first(F.size("antecedent")).cast("int").alias("size"),
+    grouped = rule_table.groupBy("antecedent").agg(
         F.sort_array(
             F.collect_list(F.struct((-F.col("confidence")).alias("_neg"), F.col("consequent").alias("item")))
         ).alias("_recs"),
     )
     return grouped.select(
-        "key",
-        "size",
+        F.array_join("antecedent", ",").alias("key"),
+        F.size("antecedent").alias("size"),
         F.transform(
             "_recs", lambda r: F.struct(r["item"].alias("item"), (-r["_neg"]).alias("confidence"))
         ).alias("recs"),

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from quarry.functions.columns import split_side
@@ -76,7 +75,6 @@ def keyed_products(
     key: str,
     *,
     max_group: int = 5_000,
-    max_hot_keys: int = 200_000,
     condition: Column | None = None,
     same_sides: bool = False,
 ) -> DataFrame:
@@ -91,10 +89,9 @@ def keyed_products(
     A key with more than ``max_group`` rows on either side is split: its rows
     are spread over ``s = ceil(rows / max_group)`` chunks by a hash of the item,
     and each of the ``s * s`` chunk pairs is its own join group, so no task holds
-    a hot key's whole pair set.  Other keys join as one group.  The hot-key list
-    (at most ``rows / max_group`` keys, refused above ``max_hot_keys``) is
-    collected once and broadcast as a literal; with no hot key the join is a
-    plain equi-join.  ``same_sides`` says both inputs are the same table, so
+    a hot key's whole pair set.  Other keys join as one group.  The hot keys stay
+    a table, joined like any other; with no hot key the join is a plain
+    equi-join.  ``same_sides`` says both inputs are the same table, so
     key sizes are counted on one side only.  Pair contributions are summed with a partial (map-side)
     aggregate before the final shuffle.
     """
@@ -105,28 +102,21 @@ def keyed_products(
         F.col(key).alias("_k"), F.col("item_b"), F.col("value_b").cast("double").alias("_vb")
     )
     keys = lhs.select("_k") if same_sides else lhs.select("_k").unionAll(rhs.select("_k"))
-    hot_rows = (
+    hot = (
         keys.groupBy("_k")
         .agg(F.count(F.lit(1)).alias("_deg"))
         .where(F.col("_deg") > max_group)
         .select("_k", F.ceil(F.col("_deg") / max_group).cast("int").alias("_s"))
-        .limit(max_hot_keys + 1)
-        .collect()
+        .persist()
     )
-    if len(hot_rows) > max_hot_keys:
-        raise ValueError(
-            f"more than {max_hot_keys} keys exceed {max_group} rows; raise max_group so the hot-key list stays small"
-        )
-    if not hot_rows:
+    if hot.isEmpty():
+        hot.unpersist()
         joined = lhs.join(rhs, "_k")
         if condition is not None:
             joined = joined.where(condition)
         return joined.groupBy("item_a", "item_b").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.col("_va") * F.col("_vb")).alias("dot")
         )
-    hot_schema = StructType([StructField("_k", lhs.schema["_k"].dataType), StructField("_s", IntegerType())])
-    hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows, hot_schema))
-
     def tag(side: DataFrame, item: str) -> DataFrame:
         return (
             side.join(hot, "_k", "left")
@@ -157,7 +147,6 @@ def pair_products(
     *,
     distinct_pairs: bool = True,
     max_group: int = 5_000,
-    max_hot_keys: int = 200_000,
 ) -> DataFrame:
     """transpose(M) x M for the key-by-item matrix M: products over items sharing a key.
 
@@ -169,7 +158,7 @@ def pair_products(
     right = df.select(key, F.col(item).alias("item_b"), F.col(value).alias("value_b"))
     cond = (F.col("item_a") < F.col("item_b")) if distinct_pairs else None
     return keyed_products(
-        left, right, key, max_group=max_group, max_hot_keys=max_hot_keys, condition=cond, same_sides=True
+        left, right, key, max_group=max_group, condition=cond, same_sides=True
     )
 
 

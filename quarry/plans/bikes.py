@@ -275,8 +275,8 @@ def bike_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
         ("linear", lambda: _fit_linear(linear_data, "linear")),
         ("lasso", lambda: _fit_linear(linear_data, "lasso", 0.1)),
         ("ridge", lambda: _fit_linear(linear_data, "ridge", 0.1)),
-        ("decision_tree", lambda: _fit_tree(tree_data, forest=False)),
-        ("random_forest", lambda: _fit_tree(tree_data, forest=True)),
+        ("tree", lambda: _fit_tree(tree_data, forest=False)),
+        ("forest", lambda: _fit_tree(tree_data, forest=True)),
     ]
     def evaluate(name, run):
         def task():

@@ -45,8 +45,11 @@ def flower_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled flowers with all four measurements, a feature vector and an 80/20 side."""
     df = labelled(spark, data_dir)
-    df = df.where(_complete(df))
-    return VectorAssembler(inputCols=MEASURES, outputCol="features").transform(df).withColumn(
+    return _with_features(df.where(_complete(df)))
+
+
+def _with_features(flowers: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=MEASURES, outputCol="features").transform(flowers).withColumn(
         "side", split_side(SEED, 0.2, "flower_id", first="train")
     )
 
@@ -192,8 +195,9 @@ def assign_clusters(model, vec: DataFrame) -> DataFrame:
 
 
 def flower_topics(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Three-topic LDA over the measurements as term weights; top terms and held-out fit scores."""
-    data = _model_rows(spark, data_dir).cache()
+    """Three-topic LDA over the measurements of every complete flower, named species or not."""
+    flowers = load(spark, data_dir, "flowers")
+    data = _with_features(flowers.where(_complete(flowers))).cache()
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test").select("features")
     model = text.fit_lda(train, "features", k=k, max_iter=40, seed=SEED)

@@ -11,8 +11,8 @@ from quarry.functions.columns import safe_div, split_side
 from quarry.operators import recommend
 from quarry.operators.metrics import regression_metrics
 from quarry.operators.relational import pair_products
-from quarry.session import fresh_dir, input_fingerprint, job_dir, path_exists
-from quarry.sources.tables import load, table_path
+from quarry.session import fresh_dir, job_dir
+from quarry.sources.tables import load
 
 RANK, MAX_ITER, REG, SEED = 10, 20, 0.01, 42
 _MIN_LONG = -(2**63)
@@ -109,6 +109,7 @@ def movie_mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
         F.sum(F.col("c") * F.abs(F.col("rating") - F.col("m"))).alias("sae"),
         F.sum(F.col("c") * F.col("m")).alias("sm"),
         F.sum(F.col("c") * F.col("m") * F.col("m")).alias("smm"),
+        (F.min("rating") < F.max("rating")).alias("varied"),
     )
     n = F.col("n").cast("double")
     mu = safe_div(F.col("sy"), n)
@@ -119,7 +120,7 @@ def movie_mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
         F.sqrt(safe_div(F.col("sse"), n)).alias("rmse"),
         safe_div(F.col("sse"), n).alias("mse"),
         safe_div(F.col("sae"), n).alias("mae"),
-        (F.lit(1.0) - safe_div(F.col("sse"), F.when(sst > 1e-9 * F.col("syy"), sst))).alias("r2"),
+        (F.lit(1.0) - safe_div(F.col("sse"), F.when(F.col("varied"), sst))).alias("r2"),
         safe_div(ssr, n).alias("explained_variance"),
     )
 
@@ -145,16 +146,15 @@ FROM scored
 """
 
 
-def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per movie: HyperLogLog++ estimate of distinct raters and the exact row count.
+def approx_distinct_raters(spark: SparkSession, data_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """Per movie: HyperLogLog estimate of distinct raters and the exact row count.
 
-    Fixed-size sketches merge map-side, so a movie holding a tenth of all rows
-    costs no more shuffle than any other; ``rsd`` 0.01 keeps 95% of estimates
-    well inside 5%.
+    Sketches merge map-side, so a movie holding a tenth of all rows costs no
+    more shuffle than any other, and stay small for rarely rated movies.
     """
     ratings = load(spark, data_dir, "ratings").select("movie_id", "user_id")
     return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).cast("bigint").alias("approx_users"),
         F.count(F.lit(1)).alias("exact_rows"),
     )
 
@@ -199,29 +199,13 @@ def fit_movie_model(clean: DataFrame, **kw) -> ALSModel:
     return recommend.fit_als(clean, "user_id", "movie_id", "rating", **params)
 
 
-def shared_movie_model(spark: SparkSession, data_dir: str, clean: DataFrame) -> ALSModel:
-    """The explicit model of all clean ratings, fitted once per input and reused.
-
-    The fitted model is saved under a key made of the ratings input's identity
-    and the model settings; jobs that need "the model" load it instead of
-    refitting.  Fits are seeded, so a reload equals a refit on the same input.
-    """
-    key = input_fingerprint(spark, table_path(data_dir, "ratings"))
-    path = job_dir(spark, "movie_model", f"{key}-r{RANK}-i{MAX_ITER}-g{REG}-s{SEED}")
-    if path_exists(spark, path + "/metadata/_SUCCESS"):
-        return ALSModel.load(path)
-    model = fit_movie_model(clean)
-    model.write().overwrite().save(path)
-    return model
-
-
 def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ratings(load(spark, data_dir, "ratings")).select("user_id", "movie_id", "rating").cache()
 
 
 def movie_als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie latent factor tables of the explicit model, stacked by side."""
-    model = shared_movie_model(spark, data_dir, _training_table(spark, data_dir))
+    model = fit_movie_model(_training_table(spark, data_dir))
     users = recommend.factor_table(model, "user").withColumn("side", F.lit("user"))
     movies = recommend.factor_table(model, "item").withColumn("side", F.lit("movie"))
     return users.unionByName(movies).select("side", "id", "factors")
@@ -229,14 +213,14 @@ def movie_als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every movie, the ``k`` users with the highest factor dot product."""
-    model = shared_movie_model(spark, data_dir, _training_table(spark, data_dir))
+    model = fit_movie_model(_training_table(spark, data_dir))
     return recommend.top_k(model, k, "item", "movie_id", "user_id")
 
 
 def movie_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for the held-out (user, movie) pairs with the model fitted on all clean ratings."""
     clean = _training_table(spark, data_dir)
-    model = shared_movie_model(spark, data_dir, clean)
+    model = fit_movie_model(clean)
     pairs = holdout_split(clean).where(F.col("side") == "test").select("user_id", "movie_id")
     return recommend.score_pairs(model, pairs, "user_id", "movie_id").select(
         "user_id", "movie_id", "prediction"
@@ -267,12 +251,18 @@ def movie_als_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the explicit model to a fresh folder, load it, and score test pairs with both."""
+    """Save a freshly fitted model, load it, and score test pairs with both.
+
+    The top-10 movies of every user must agree too, else the job fails.
+    """
     clean = _training_table(spark, data_dir)
-    model = shared_movie_model(spark, data_dir, clean)
+    model = fit_movie_model(clean)
     path = fresh_dir(spark, "movie_model_roundtrip", "model")
     model.write().save(path)
     loaded = ALSModel.load(path)
+    lists = [recommend.top_k(m, 10, "user", "user_id", "movie_id") for m in (model, loaded)]
+    if not lists[0].exceptAll(lists[1]).isEmpty():
+        raise RuntimeError("the loaded model recommends other movies than the saved one")
     pairs = holdout_split(clean).where(F.col("side") == "test").select("user_id", "movie_id")
     before = model.transform(pairs).select(
         "user_id", "movie_id", F.col("prediction").cast("double").alias("before")
@@ -296,7 +286,7 @@ def movie_recommender(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """
     out = job_dir(spark, "movie_recommender")
     clean = ingest_ratings(spark, data_dir).select("user_id", "movie_id", "rating").cache()
-    model = shared_movie_model(spark, data_dir, clean)
+    model = fit_movie_model(clean)
 
     scored = recommend.score_pairs(model, clean, "user_id", "movie_id")
     regression_metrics(scored, "rating", "prediction").write.mode("overwrite").parquet(out + "/metrics")

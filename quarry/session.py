@@ -10,7 +10,6 @@ cut lineage.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,15 +70,3 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
-
-
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of an input file or folder: its path, total size and latest modification time.
-
-    Used to key artefacts fitted from an input (models) so a changed input is
-    never served a model fitted on the old one.
-    """
-    fs, jpath = hadoop_fs(spark, path)
-    summary = fs.getContentSummary(jpath)
-    newest = max(st.getModificationTime() for st in fs.listStatus(jpath))
-    return hashlib.md5(f"{path}:{summary.getLength()}:{newest}".encode()).hexdigest()[:16]
