@@ -120,7 +120,7 @@ def test_demand_models_report_consistent_metrics(spark, sf):
     test = bikes._one_hot_split(spark, sf)
     mean_train = test.where(F.col("side") == "train").agg(F.avg("label")).first()[0]
     base = test.where(F.col("side") == "test").agg(F.sqrt(F.avg((F.col("label") - mean_train) ** 2))).first()[0]
-    assert trees["decision_tree"].rmse < base and trees["random_forest"].rmse < base
+    assert trees["tree"].rmse < base and trees["forest"].rmse < base
 
 
 def _small_ratings(spark):
