@@ -121,8 +121,8 @@ def _strength(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 distinct = set(tokens)
                 for token in distinct.difference(known):
                     known[token] = max(map(model.word_ratio, words_of(token)), default=0.0)
-                strongest = nlargest(EXPRESSIONS, distinct, key=lambda token: (known[token], token))
-                top = [known[token] for token in strongest for _ in range(min(EXPRESSIONS, tokens.count(token)))]
+                strongest = nlargest(EXPRESSIONS, zip(map(known.__getitem__, distinct), distinct, strict=True))
+                top = [ratio for ratio, token in strongest for _ in range(min(EXPRESSIONS, tokens.count(token)))]
                 found.append(sum(top[:EXPRESSIONS]) / EXPRESSIONS)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], [*names, "ratio"])
 
