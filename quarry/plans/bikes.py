@@ -12,7 +12,9 @@ from pyspark.sql.window import Window
 
 from quarry.functions.columns import array_dot, split_side
 from quarry.operators.metrics import regression_metrics
-from quarry.operators.relational import drop_copies, pair_products
+from quarry.operators.linalg import matrix_reshape
+from quarry.operators.relational import broadcast_if_small, drop_copies, global_row_number, pair_products
+from quarry.operators.stats import align_series
 from quarry.operators.tuning import run_all
 from quarry.sources.tables import load
 
@@ -359,3 +361,49 @@ c AS (SELECT station_id, (weekday * 24 + hr)::INTEGER AS j, avg(cnt) AS mean_cnt
 o AS (SELECT (weekday * 24 + hr)::INTEGER AS j, avg(cnt) AS all_stations FROM h GROUP BY 1)
 SELECT station_id, j, mean_cnt, all_stations, mean_cnt - all_stations AS difference, n FROM c JOIN o USING (j)
 """
+
+
+def station_day_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load curve of every station and weekday: the weekly matrix reshaped to 24 rows.
+
+    Stations are numbered by id; station ``s`` fills the columns ``7 * s`` (weekday
+    0) to ``7 * s + 6``.  ``share`` is an hour's part of its day, null on a day
+    without rentals.
+    """
+    cells = station_hour_matrix(spark, data_dir).where(F.col("j").between(0, 167)).persist()
+    numbers = global_row_number(cells.select("station_id").distinct(), [F.asc("station_id")], "s")
+    numbers = broadcast_if_small(numbers.withColumn("s", F.col("s") - 1))
+    weekly = cells.join(numbers, "station_id").select(F.col("j").alias("i"), F.col("s").alias("j"), "value")
+    daily = matrix_reshape(weekly, rows=168, new_rows=24)
+    total = F.sum("value").over(Window.partitionBy("j"))
+    return daily.join(numbers, F.floor(F.col("j") / 7) == F.col("s")).select(
+        "station_id", F.col("j").cast("bigint").alias("c"), F.col("i").cast("int").alias("i"), "value",
+        (F.col("value") / F.nullif(total, F.lit(0.0))).alias("share"),
+    )
+
+
+STATION_DAY_SHAPES_SQL = """
+WITH h AS (SELECT DISTINCT ON (instant) * FROM bike_hours),
+m AS (
+  SELECT station_id, weekday * 24 + hr AS j, avg(cnt) AS value FROM h
+  WHERE weekday * 24 + hr BETWEEN 0 AND 167 GROUP BY 1, 2
+), p AS (SELECT *, (dense_rank() OVER (ORDER BY station_id) - 1) * 168 + j AS p FROM m)
+SELECT station_id, p // 24 AS c, (p % 24)::INTEGER AS i, value,
+       value / nullif(sum(value) OVER (PARTITION BY p // 24), 0) AS share
+FROM p
+"""
+
+
+def rhythm_correlation(stations: DataFrame, overall: DataFrame) -> DataFrame:
+    """Pearson correlation of each station's series with the overall one, paired by position.
+
+    ``stations`` is (station_id, pos, value) and ``overall`` (pos, value); positions
+    without a value are skipped.  ``r`` is null for fewer than two pairs and
+    where either side is constant.
+    """
+    present = F.col("value").isNotNull()
+    pairs = align_series(stations.where(present), overall.where(present), keys=("station_id",))
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    return pairs.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n"), F.when(varied, F.corr("x", "y")).alias("r")
+    )

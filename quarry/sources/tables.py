@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
+    "movies": "movie_id bigint, title string, genres string",
     "plays": "user_id bigint, artist_id bigint, play_count bigint",
     "artist_aliases": "alias_id bigint, canonical_id bigint",
     "headlines": (

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "ratings", "plays", "artist_aliases", "headlines", "reviews", "passengers", "bike_hours",
+    "ratings", "movies", "plays", "artist_aliases", "headlines", "reviews", "passengers", "bike_hours",
     "taxi_points", "baskets", "flowers", "houses", "body_lines",
 ]
 

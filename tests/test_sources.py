@@ -46,3 +46,21 @@ def test_delimited_readers_round_trip_a_table(spark, sf, scratch):
     assert all(t == "string" for _, t in raw.dtypes)
     lines = text.read_lines(spark, out).where(~F.col("value").startswith("house_id")).count()
     assert lines == houses.count()
+
+
+def test_quoted_files_return_every_text_unchanged(spark, scratch):
+    # Made-up texts that a careless reader or writer would damage.
+    texts = ["a;b", 'say "hi"', '"', "back\\slash", "\\", "two\nlines", "dos\r\nlines", "old\rmac", "  outer  ", "\t", "",
+             None, "n;a\n\";\"", "\u00a0x", "\u4e2d\u6587", "#note", "null", "id;text"]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    schema = "id bigint, text string"
+    for files in (1, 5):
+        path = f"{scratch}/quoted-{files}"
+        text.write_quoted(spark.createDataFrame(rows, schema).repartition(files), path)
+        assert sorted(tuple(r) for r in text.read_quoted(spark, path, schema).collect()) == rows
+
+
+def test_named_series_keep_positions_of_empty_fields(spark, scratch):
+    spark.createDataFrame([("7\t1.5,,3",), ("8\t,2,",)], "value string").write.text(f"{scratch}/series")
+    got = {tuple(r) for r in text.read_series(spark, f"{scratch}/series", name_sep="\t").collect()}
+    assert got == {("7", 0, 1.5), ("7", 1, None), ("7", 2, 3.0), ("8", 0, None), ("8", 1, 2.0), ("8", 2, None)}
