@@ -182,10 +182,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .agg(F.count("*").alias("variants"))
     )
     clash = F.raise_error(F.lit("different texts share one SHA-256 digest"))
-    verified = groups.join(variants, "digest").select(
+    verified = staged(groups.join(variants, "digest").select(
         "digest", "size", F.when(F.col("variants") == 1, F.col("keep")).otherwise(clash).alias("keep")
-    )
-    same = suspects.join(verified, "digest").select(
+    ), "verified-groups")
+    # A group can hold a third of all rows: its members stay where they are, or Spark splits the written sides.
+    same = suspects.join(broadcast_if_small(verified), "digest").select(
         "id", F.col("keep.id").alias("keep_id"), F.col("size").alias("group_size"),
         (F.col("keep.row") == F.col("row")).alias("kept"), "digest",
     )
