@@ -2,8 +2,9 @@
 
 Jobs that persist tables, models or checkpoints write below one root folder.
 The root is the session's ``spark.checkpoint.dir`` (the shared folder a
-cluster names for lineage cuts), else the SparkContext checkpoint folder,
-else the SQL warehouse folder.  When no checkpoint folder is set, one is set
+cluster names for lineage cuts), else the SparkContext checkpoint folder.
+A local session without either uses the SQL warehouse folder; on a cluster, where
+that may be a folder of one machine, the job stops and asks for a shared one.  When no checkpoint folder is set, one is set
 below that root so that ``DataFrame.checkpoint`` and iterative learners can
 cut lineage.
 """
@@ -22,11 +23,18 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     return opt.get() if opt.isDefined() else None
 
 
+def local_root(master: str, warehouse: str) -> str:
+    """The warehouse folder for a session on one machine; an error for any other."""
+    if not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return warehouse
+
+
 def work_root(spark: SparkSession) -> str:
     """Root folder for everything the jobs write in this session."""
     root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        root = local_root(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/") + "/" + _SUBDIR
 
 

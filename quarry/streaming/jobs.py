@@ -31,7 +31,11 @@ from quarry.streaming.sink import MergeOnReadTable, Reduce, sum_by_key
 # Version of the streaming queries' shapes.  A checkpoint only resumes the query
 # that wrote it, so a change to a job's plan takes a new version and with it
 # fresh state folders.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
+
+# Keeps operator state on the executors' disks instead of in their memory.
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _state_root(spark: SparkSession, job: str, source: str) -> str:
@@ -75,13 +79,18 @@ def run_to_end(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.commit(prepare(batch, batch_id), batch_id)
 
-    query = (
-        stream.writeStream.outputMode("append")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", root + "/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    before = spark.conf.get(_STORE_SETTING)
+    spark.conf.set(_STORE_SETTING, _DISK_STORE)
+    try:
+        query = (
+            stream.writeStream.outputMode("append")
+            .foreachBatch(each_batch)
+            .option("checkpointLocation", root + "/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(_STORE_SETTING, before)
     query.awaitTermination()
     table.compact()
     return table.read()
@@ -111,9 +120,9 @@ def streaming_movie_rating_stats(
     root = _state_root(spark, "streaming_movie_rating_stats", source)
     stream = _read_stream(spark, "ratings", source, max_files)
     fresh = (
-        stream.dropDuplicates(["user_id", "movie_id", "rating", "rated_at"])
-        .transform(validity)
+        stream.transform(validity)
         .where(F.col("reason").isNull())
+        .dropDuplicates(["user_id", "movie_id", "rating", "rated_at"])
     )
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from quarry.session import local_root
 from quarry.sources import tables, text
 
 
@@ -64,3 +66,9 @@ def test_named_series_keep_positions_of_empty_fields(spark, scratch):
     spark.createDataFrame([("7\t1.5,,3",), ("8\t,2,",)], "value string").write.text(f"{scratch}/series")
     got = {tuple(r) for r in text.read_series(spark, f"{scratch}/series", name_sep="\t").collect()}
     assert got == {("7", 0, 1.5), ("7", 1, None), ("7", 2, 3.0), ("8", 0, None), ("8", 1, 2.0), ("8", 2, None)}
+
+
+def test_only_a_local_session_works_without_a_shared_folder():
+    assert local_root("local[8]", "/warehouse") == "/warehouse"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        local_root("spark://host:7077", "/warehouse")
