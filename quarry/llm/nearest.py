@@ -3,8 +3,9 @@
 Each half has its own centroids; a vector lies in the cell of its two nearest
 ones.  A query walks the pairs of centroids with a heap, best summed similarity
 first, and the vectors of the cells it visits are ranked by their true inner
-product.  It walks twice: over a few cells to learn how near its k-th neighbour
-is at least, then over every cell that may hold something nearer.
+product.  How far it walks is measured on a sample when the index is fitted, so
+that the neighbours asked for are found: a few cells where vectors gather in
+groups, most of them where they do not.
 """
 
 from __future__ import annotations
@@ -22,51 +23,69 @@ from quarry.llm.staging import staged
 
 #: Vectors that the centroids are fitted on, at most.
 SAMPLE_ROWS = 20_000
-#: Vectors, and queries, that one task compares at a time.
-BLOCK_ROWS = 4_096
-#: Standard deviations by which a vector may be nearer than its centroid suggests.
-_SPREAD = 2.0
+#: Sampled vectors whose neighbours decide how far queries walk.
+TRIAL_QUERIES = 500
+#: Share of these neighbours that the walk must reach.
+RECALL = 0.97
+#: Queries that one task compares with a block at a time.
+QUERY_ROWS = 4_096
+#: Numbers that a block of vectors, or a table of its scores, holds at most.
+BLOCK_VALUES = 4_000_000
 
 
 class MultiIndex(NamedTuple):
-    """Centroids of both halves, the spread around each, and the blocks of every cell."""
+    """Centroids of both halves, rows and blocks of every cell, and the rows a query has to reach."""
 
     centroids: tuple[np.ndarray, np.ndarray]
-    spread: tuple[np.ndarray, np.ndarray]
     sizes: np.ndarray
     first_block: np.ndarray
     n_blocks: np.ndarray
+    reach: int
 
     def cell_of(self, vectors: np.ndarray) -> np.ndarray:
         half, k = vectors.shape[1] // 2, len(self.centroids[1])
         return _closest(vectors[:, :half], self.centroids[0]) * k + _closest(vectors[:, half:], self.centroids[1])
 
-    def walk(self, query: np.ndarray, slack: float) -> Iterator[tuple[float, int]]:
-        """Cells with rows, by falling upper estimate of their similarity to the query."""
-        half, sides = len(query) // 2, []
-        for part, centres, spread in zip((query[:half], query[half:]), self.centroids, self.spread, strict=True):
-            near = centres @ part + slack * spread * np.linalg.norm(part)
+    def nearness(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Similarity of each half of the query to the centroids of that half."""
+        half = len(query) // 2
+        return self.centroids[0] @ query[:half], self.centroids[1] @ query[half:]
+
+    def walk(self, query: np.ndarray) -> Iterator[int]:
+        """Cells with rows, by falling summed similarity of their centroids to the query."""
+        sides = []
+        for near in self.nearness(query):
             order = np.argsort(-near, kind="stable")
             sides.append((near[order].tolist(), order.tolist()))
         (a, first), (b, second) = sides
         heap = [(-a[0] - b[0], 0, 0)]
         while heap:
-            score, i, j = heappop(heap)
+            _, i, j = heappop(heap)
             cell = first[i] * len(second) + second[j]
             if self.sizes[cell]:
-                yield -score, cell
+                yield cell
             if j + 1 < len(b):
                 heappush(heap, (-a[i] - b[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(a):
                 heappush(heap, (-a[i + 1] - b[0], i + 1, 0))
 
+    def blocks_for(self, query: np.ndarray) -> list[int]:
+        """Blocks of the nearest cells that together hold ``reach`` rows."""
+        found, rows = set(), 0
+        for cell in self.walk(query):
+            start = int(self.first_block[cell])
+            found.update(range(start, start + int(self.n_blocks[cell])))
+            rows += int(self.sizes[cell])
+            if rows >= self.reach:
+                break
+        return sorted(found)
+
 
 def _closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
 
 
-def _k_means(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids, and per centroid the standard deviation of its points along one direction."""
+def _k_means(points: np.ndarray, k: int) -> np.ndarray:
     centres = points[np.linspace(0, len(points) - 1, k).astype(int)].copy()
     for _ in range(10):
         near = _closest(points, centres)
@@ -74,35 +93,55 @@ def _k_means(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         sums = np.zeros_like(centres)
         np.add.at(sums, near, points)
         centres[counts > 0] = (sums / np.maximum(counts, 1)[:, None])[counts > 0]
-    near = _closest(points, centres)
-    off = ((points - centres[near]) ** 2).sum(axis=1) / points.shape[1]
-    counts = np.bincount(near, minlength=k)
-    own = np.bincount(near, weights=off, minlength=k) / np.maximum(counts, 1)
-    return centres, np.sqrt(np.where(counts > 1, own, off.mean()))
+    return centres
+
 
+def _rows_to_reach(index: MultiIndex, points: np.ndarray, k: int) -> int:
+    """Rows a walk has to cover so that ``RECALL`` of the ``k`` nearest lie in its cells.
 
-def _fit(vectors: DataFrame, rows: int) -> MultiIndex:
+    The sample is thinner than the table, so fewer of its rows stand for the ``k`` nearest.
+    """
+    rows = int(index.sizes.sum())
+    depth = min(len(points) - 1, max(1, k * len(points) // rows))
+    if depth < 1:
+        return rows
+    cells, covered = index.cell_of(points), []
+    for i, query in enumerate(points[:TRIAL_QUERIES]):
+        scores = points @ query
+        scores[i] = -np.inf
+        first, second = index.nearness(query)
+        order = np.argsort(-(first[:, None] + second).ravel(), kind="stable")
+        walked = np.empty(len(order), dtype=np.int64)
+        walked[order] = np.cumsum(index.sizes[order])
+        covered.append(walked[cells[np.argpartition(-scores, depth - 1)[:depth]]])
+    return max(4 * k, int(np.quantile(np.concatenate(covered), RECALL)))
+
+
+def _fit(vectors: DataFrame, rows: int, k: int) -> MultiIndex:
     """Fit both codebooks on a sample, then count every cell over all rows to lay out blocks."""
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) <= 1_000_000 * SAMPLE_ROWS // rows)
     points = np.stack(sample.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()["vector"]).astype(float)
     half = points.shape[1] // 2
-    k = min(len(points), max(2, min(256, int(rows**0.5 / 8))))
-    books = [_k_means(part, k) for part in (points[:, :half], points[:, half:])]
-    empty = np.zeros(k * k, dtype=np.int64)
-    index = MultiIndex(tuple(b[0] for b in books), tuple(b[1] for b in books), empty, empty, empty)
+    n_centres = min(len(points), max(2, min(256, int(rows**0.5 / 8))))
+    books = (_k_means(points[:, :half], n_centres), _k_means(points[:, half:], n_centres))
+    empty = np.zeros(n_centres**2, dtype=np.int64)
+    index = MultiIndex(books, empty, empty, empty, 0)
     counts = _with_cells(vectors, index).groupBy("cell").count().toPandas()
     sizes = empty.copy()
     sizes[counts["cell"]] = counts["count"]
     # Neighbouring cells share a block; a cell that is larger is dealt over blocks of its own.
-    first_block, n_blocks, block, filled = empty.copy(), np.maximum(1, -(-sizes // BLOCK_ROWS)), 0, 0
+    # Blocks grow with the table up to a fixed size, so that queries are not sent to ever more of them.
+    block_rows = max(1, min(max(1_024, rows // 32), BLOCK_VALUES // points.shape[1]))
+    first_block, n_blocks, block, filled = empty.copy(), np.maximum(1, -(-sizes // block_rows)), 0, 0
     for cell in np.flatnonzero(sizes).tolist():
-        if filled and filled + sizes[cell] > BLOCK_ROWS:
+        if filled and filled + sizes[cell] > block_rows:
             block, filled = block + 1, 0
         first_block[cell] = block
         filled += int(sizes[cell])
         if n_blocks[cell] > 1:
             block, filled = block + int(n_blocks[cell]), 0
-    return index._replace(sizes=sizes, first_block=first_block, n_blocks=n_blocks)
+    index = index._replace(sizes=sizes, first_block=first_block, n_blocks=n_blocks)
+    return index._replace(reach=_rows_to_reach(index, points, k))
 
 
 def _with_cells(vectors: DataFrame, index: MultiIndex) -> DataFrame:
@@ -118,34 +157,42 @@ def _with_cells(vectors: DataFrame, index: MultiIndex) -> DataFrame:
     return vectors.mapInPandas(run, "id long, vector array<double>, cell long, block long")
 
 
-def _visits(queries: DataFrame, index: MultiIndex, k: int) -> DataFrame:
-    """Blocks each query has yet to visit.
-
-    Without a ``floor``, the cells nearest to the query that hold ``4 * k`` rows;
-    with one, all cells that may beat it, less the blocks seen before.
-    """
+def _with_visits(queries: DataFrame, index: MultiIndex) -> DataFrame:
+    """One row per query and block that it visits."""
     shared = queries.sparkSession.sparkContext.broadcast(index)
 
-    def blocks(query: np.ndarray, floor: float | None, slack: float) -> set[int]:
-        found, rows = set(), 0
-        for near, cell in shared.value.walk(query, slack):
-            if near < floor if floor is not None else rows >= 4 * k:
-                break
-            start = int(shared.value.first_block[cell])
-            found.update(range(start, start + int(shared.value.n_blocks[cell])))
-            rows += int(shared.value.sizes[cell])
-        return found
-
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for key, vector, floor in zip(frame["id"], frame["vector"], frame["floor"], strict=True):
-                found = blocks(vector, None, 0.0)
-                if not np.isnan(floor):
-                    found = blocks(vector, floor, _SPREAD) - found
-                if found:
-                    yield pd.DataFrame({"id": key, "vector": [vector] * len(found), "block": sorted(found)})
+            yield frame.assign(blocks=[shared.value.blocks_for(vector) for vector in frame["vector"]])
+
+    visits = queries.mapInPandas(run, "id long, vector array<double>, blocks array<long>")
+    return visits.select("id", "vector", F.explode("blocks").alias("block"))
 
-    return queries.mapInPandas(run, "id long, vector array<double>, block long")
+
+def _best_rows(ids: np.ndarray, rows: np.ndarray, asked: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` nearest rows of one block for each query; ``ids`` ascend.
+
+    One matrix product finds the candidates.  Its rounding depends on the shape
+    of the matrices, so all within that rounding of the k-th are scored again
+    row by row, which gives equal vectors equal scores.
+    """
+    rounding = 4 * rows.shape[1] * np.finfo(float).eps * np.linalg.norm(rows, axis=1).max()
+    found = []
+    step = max(1, BLOCK_VALUES // len(rows))
+    for start in range(0, len(queries), step):
+        part = queries[start : start + step]
+        for query, vector, scores in zip(asked[start : start + step], part, part @ rows.T, strict=True):
+            scores[ids == query] = -np.inf
+            if len(scores) > k:
+                floor = np.partition(scores, -k)[-k] - rounding * np.linalg.norm(vector)
+                near = np.flatnonzero((scores >= floor) & (ids != query))
+            else:
+                near = np.flatnonzero(ids != query)
+            exact = (rows[near] * vector).sum(axis=1)
+            best = np.argsort(-exact, kind="stable")[:k]
+            found.append((np.full(len(best), query), ids[near[best]], exact[best]))
+    columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
 
 def _compare(visits: DataFrame, blocks: DataFrame, k: int, parts: int) -> DataFrame:
@@ -163,19 +210,9 @@ def _compare(visits: DataFrame, blocks: DataFrame, k: int, parts: int) -> DataFr
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples(index=False):
-                ids, rows, asked_ids = np.asarray(row.ids), np.stack(row.vectors), np.asarray(row.query_ids)
-                order = np.argsort(ids, kind="stable")
-                ids, rows = ids[order], rows[order]
-                for query, vector in zip(asked_ids, np.stack(row.queries), strict=True):
-                    scores = (rows * vector).sum(axis=1)  # row by row, so that equal vectors score alike
-                    scores[ids == query] = -np.inf
-                    if len(scores) > k:
-                        best = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-                        best = best[np.argsort(-scores[best], kind="stable")[:k]]
-                    else:
-                        best = np.arange(len(scores))
-                    best = best[scores[best] > -np.inf]
-                    yield pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": scores[best]})
+                order = np.argsort(row.ids, kind="stable")
+                ids, rows = np.asarray(row.ids)[order], np.stack(row.vectors)[order]
+                yield _best_rows(ids, rows, np.asarray(row.query_ids), np.stack(row.queries), k)
 
     return asked.join(blocks, "block").mapInPandas(run, "query_id long, vec_id long, score double")
 
@@ -202,29 +239,20 @@ def nearest_vectors(
     if lengths is None:
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors = vectors.where(F.size("vector") == lengths["length"])
-    index = _fit(vectors, lengths["count"])
-    blocks = staged(
+    index = _fit(vectors, lengths["count"], k)
+    blocks = (
         _with_cells(vectors, index).groupBy("block")
-        .agg(F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors")),
-        "vector-blocks",
+        .agg(F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors"))
     )
     queries = vectors.where(F.expr(is_query.replace(id_col, "id")))
-    parts = max(1, -(-queries.count() // BLOCK_ROWS))
-    visits = _visits(queries.withColumn("floor", F.lit(float("nan"))), index, k)
-    first = staged(_compare(visits, blocks, k, parts), "nearest")
-
-    def ranked(found: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.withColumn("rank", place).where(F.col("rank") <= k)
-
-    floors = ranked(first).groupBy("query_id").agg(
-        F.when(F.count("*") == k, F.min("score")).otherwise(F.lit(float("-inf"))).alias("floor")
-    )
-    again = queries.join(floors, F.col("id") == F.col("query_id"), "left").select(
-        "id", "vector", F.coalesce("floor", F.lit(float("-inf"))).alias("floor")
+    parts = max(1, -(-queries.count() // QUERY_ROWS))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return (
+        _compare(_with_visits(queries, index), blocks, k, parts)
+        .withColumn("rank", place.cast("int"))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", "score")
     )
-    second = _compare(_visits(again, index, k), blocks, k, parts)
-    return ranked(first.unionByName(second)).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
