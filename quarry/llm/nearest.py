@@ -29,6 +29,8 @@ TRIAL_QUERIES = 500
 RECALL = 0.97
 #: Queries that one task compares with a block at a time.
 QUERY_ROWS = 4_096
+#: Blocks of vectors, unless they would be larger than the next bound.
+BLOCKS = 32
 #: Numbers that a block of vectors, or a table of its scores, holds at most.
 BLOCK_VALUES = 4_000_000
 
@@ -130,8 +132,8 @@ def _fit(vectors: DataFrame, rows: int, k: int) -> MultiIndex:
     sizes = empty.copy()
     sizes[counts["cell"]] = counts["count"]
     # Neighbouring cells share a block; a cell that is larger is dealt over blocks of its own.
-    # Blocks grow with the table up to a fixed size, so that queries are not sent to ever more of them.
-    block_rows = max(1, min(max(1_024, rows // 32), BLOCK_VALUES // points.shape[1]))
+    # Blocks grow with the table until they are full, so that a query is not sent to ever more of them.
+    block_rows = max(1, min(-(-rows // BLOCKS), BLOCK_VALUES // points.shape[1]))
     first_block, n_blocks, block, filled = empty.copy(), np.maximum(1, -(-sizes // block_rows)), 0, 0
     for cell in np.flatnonzero(sizes).tolist():
         if filled and filled + sizes[cell] > block_rows:
