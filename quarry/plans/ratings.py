@@ -3,7 +3,6 @@ the explicit ALS recommender with its exports, evaluation and persistence."""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +192,7 @@ GROUP BY 1, 2
 # ---------------------------------------------------------------- explicit ALS
 
 
-def fit_movie_model(clean: DataFrame, **kw) -> ALSModel:
+def fit_movie_model(clean: DataFrame, **kw) -> recommend.FactorModel:
     params = dict(rank=RANK, max_iter=MAX_ITER, reg=REG, seed=SEED)
     params.update(kw)
     return recommend.fit_als(clean, "user_id", "movie_id", "rating", **params)
@@ -258,22 +257,16 @@ def movie_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _training_table(spark, data_dir)
     model = fit_movie_model(clean)
     path = fresh_dir(spark, "movie_model_roundtrip", "model")
-    model.write().save(path)
-    loaded = ALSModel.load(path)
+    model.save(path)
+    loaded = recommend.FactorModel.load(spark, path)
     lists = [recommend.top_k(m, 10, "user", "user_id", "movie_id") for m in (model, loaded)]
     if not lists[0].exceptAll(lists[1]).isEmpty():
         raise RuntimeError("the loaded model recommends other movies than the saved one")
     pairs = holdout_split(clean).where(F.col("side") == "test").select("user_id", "movie_id")
-    before = model.transform(pairs).select(
-        "user_id", "movie_id", F.col("prediction").cast("double").alias("before")
-    )
-    after = loaded.transform(pairs).select(
-        "user_id", "movie_id", F.col("prediction").cast("double").alias("after")
-    )
+    before = recommend.score_pairs(model, pairs, "user_id", "movie_id", "before")
+    after = recommend.score_pairs(loaded, pairs, "user_id", "movie_id", "after")
     # Clean pairs are unique per (user, movie), so this join is one-to-one.
-    return before.join(after, ["user_id", "movie_id"]).select(
-        F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "before", "after"
-    )
+    return before.join(after, ["user_id", "movie_id"]).select("user_id", "movie_id", "before", "after")
 
 
 def movie_recommender(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -300,11 +293,11 @@ def movie_recommender(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
         out + "/top_movies"
     )
 
-    model.write().overwrite().save(out + "/model")
+    model.save(out + "/model")
     # Predictions are dot products of the factors, so identical factor tables
     # guarantee identical predictions; comparing the (small) factor tables is
     # far cheaper than re-scoring every rated pair.
-    reloaded = ALSModel.load(out + "/model")
+    reloaded = recommend.FactorModel.load(spark, out + "/model")
     for side in ("user", "item"):
         diff = recommend.factor_table(model, side).exceptAll(recommend.factor_table(reloaded, side)).count()
         if diff:

@@ -61,3 +61,15 @@ def test_flower_topics_use_flowers_without_a_species(spark, scratch, monkeypatch
     monkeypatch.setattr(text, "fit_lda", lambda docs, *a, **k: seen.append(docs.count()) or fit(docs, *a, **k))
     assert flowers.flower_topics(spark, scratch).count() == 9
     assert seen[0] > 30
+
+
+def test_recommendations_for_ids_beyond_32_bits(spark, scratch):
+    big = 2**40
+    rows = [(big + u, big * 2 + i, float(1 + (u * i) % 5)) for u in range(12) for i in range(8) if (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    model = recommend.fit_als(ratings, "user_id", "movie_id", "rating", rank=2, max_iter=3, blocks=2)
+    lists = {tuple(r) for r in recommend.top_k(model, 3, "user", "user_id", "movie_id").collect()}
+    assert {r[0] for r in lists} == {r[0] for r in rows} and {r[2] for r in lists} <= {r[1] for r in rows}
+    model.save(scratch + "/model")
+    loaded = recommend.FactorModel.load(spark, scratch + "/model")
+    assert {tuple(r) for r in recommend.top_k(loaded, 3, "user", "user_id", "movie_id").collect()} == lists
