@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions.columns import ws_tokens
 from quarry.operators import patterns
@@ -81,6 +82,34 @@ def basket_rules_job(
     return result
 
 
+def basket_offers(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Products to offer each customer: consequents of rules the customer's purchases meet, never bought so far."""
+    owned = (
+        parse_baskets(spark, data_dir)
+        .where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.explode("items").alias("item"))
+        .distinct()
+    )
+    rules = basket_rules(spark, data_dir, min_support, min_confidence)
+    needed = rules.select("antecedent", "consequent", "confidence", F.explode("antecedent").alias("item"))
+    met = (
+        owned.join(needed, "item")
+        .groupBy("customer_id", "antecedent", "consequent", "confidence")
+        .agg(F.count(F.lit(1)).alias("n_owned"))
+        .where(F.col("n_owned") == F.size("antecedent"))
+        .select("customer_id", F.col("consequent").alias("item"), "confidence")
+    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "item")
+    return (
+        met.join(owned, ["customer_id", "item"], "left_anti")
+        .groupBy("customer_id", "item")
+        .agg(F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("n_rules"))
+        .withColumn("rank", F.row_number().over(best_first))
+    )
+
+
 def sequences(baskets: DataFrame) -> DataFrame:
     """Per customer, the day-ordered list of that day's distinct items (empty days skipped)."""
     days = (
@@ -199,3 +228,16 @@ SELECT array_to_string(antecedent, ',') AS key, len(antecedent)::INTEGER AS size
                     ORDER BY confidence DESC, consequent ASC) AS line
 FROM rules GROUP BY antecedent
 """
+
+BASKET_OFFERS_SQL = _RULES_CTE + r"""
+, owned AS (
+  SELECT customer_id, list(DISTINCT item) AS items
+  FROM (SELECT customer_id, unnest(regexp_split_to_array(items, '[\s\x{0B}\x{85}\p{Z}]+')) AS item FROM baskets)
+  WHERE item <> '' AND customer_id IS NOT NULL GROUP BY customer_id
+), offers AS (
+  SELECT customer_id, consequent AS item, max(confidence) AS confidence, count(*) AS n_rules
+  FROM owned o JOIN rules r ON list_has_all(o.items, r.antecedent) AND NOT list_contains(o.items, r.consequent)
+  GROUP BY 1, 2
+)
+SELECT *, (row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, item))::INTEGER AS rank FROM offers
+"""

@@ -407,3 +407,43 @@ def rhythm_correlation(stations: DataFrame, overall: DataFrame) -> DataFrame:
     return pairs.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n"), F.when(varied, F.corr("x", "y")).alias("r")
     )
+
+
+def bike_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which rentals departed strongly from the four weeks before.
+
+    A day's level is its rentals over the usual demand of the same stations and
+    hours, so missing hours do not look like low demand.  ``z`` compares it with
+    the levels of the 28 days before, if at least 14 of them have one.
+    """
+    slot = ["station_id", "weekday", "hr"]
+    rows = hours(spark, data_dir).select(F.to_date("dteday").alias("day"), *slot, "cnt")
+    usual = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in slot]).agg(F.avg("cnt").alias("usual"))
+    same_slot = F.lit(True)
+    for column in slot:
+        same_slot &= F.col(column).eqNullSafe(F.col(f"_{column}"))
+    days = (
+        rows.where(F.col("day").isNotNull())
+        .join(usual, same_slot)
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("n"), F.try_divide(F.sum("cnt"), F.sum("usual")).alias("level"))
+    )
+    # One row per calendar day: small enough for one task at any number of stations.
+    before = Window.orderBy(F.unix_date("day")).rangeBetween(-28, -1)
+    spread = F.stddev_samp("level").over(before)
+    known = (F.count("level").over(before) >= 14) & (spread >= 1e-9)
+    z = F.when(known, (F.col("level") - F.avg("level").over(before)) / spread)
+    return days.withColumn("z", z).withColumn("event", F.coalesce(F.abs("z") >= 3, F.lit(False)))
+
+
+BIKE_EVENT_DAYS_SQL = """
+WITH h AS (SELECT DISTINCT ON (instant) * FROM bike_hours),
+u AS (SELECT dteday::DATE AS day, cnt, avg(cnt) OVER (PARTITION BY station_id, weekday, hr) AS usual FROM h),
+d AS (
+  SELECT day, count(*) AS n, sum(cnt) / nullif(sum(usual), 0) AS level FROM u WHERE day IS NOT NULL GROUP BY day
+), w AS (
+  SELECT *, count(level) OVER b AS known, avg(level) OVER b AS mean, stddev_samp(level) OVER b AS spread
+  FROM d WINDOW b AS (ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+), scored AS (SELECT *, CASE WHEN known >= 14 AND spread >= 1e-9 THEN (level - mean) / spread END AS z FROM w)
+SELECT day, n, level, z, coalesce(abs(z) >= 3, false) AS event FROM scored
+"""
