@@ -6,9 +6,11 @@ discounting hands the rest to shorter contexts, whose continuation counts both
 classes share; an expression that is rare in either class is then as likely in
 both.  Spelling, rather than whole words, also catches inflected forms.
 
-A text is scored by its most suspicious expressions: the mean log-likelihood
-ratio of as many words in every text, so that long texts are measured like
-short ones.  A logistic curve, fitted on labelled texts that the counts have not
+Every word of a text is scored under both models.  The text's score is the
+logarithm of its words' mean likelihood ratio: the evidence that one of its
+words, no matter which, comes from a toxic text.  Being a mean, it does not grow
+with the length of an ordinary text, while a few strong insults still show in a
+long one.  A logistic curve, fitted on labelled texts that the counts have not
 seen, turns it into a probability.
 """
 
@@ -17,8 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import nlargest
-from math import log
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,6 @@ from quarry.llm.staging import broadcast_if_small, documents, staged
 ORDER = 6
 #: Kneser-Ney's absolute discount.
 DISCOUNT = 0.75
-#: Expressions that decide a text's score.
-EXPRESSIONS = 3
 _KEPT = 400_000
 _START, _END = "\x02", "\x03"
 
@@ -111,19 +110,18 @@ def _strength(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        known: dict[str, float] = {}
+        known: dict[str, tuple[float, int]] = {}
         for batch in batches:
             found = []
             for text in batch.column(len(names)).to_pylist():
                 if len(known) > _KEPT:
                     known.clear()
                 tokens = (text or "").split()
-                distinct = set(tokens)
-                for token in distinct.difference(known):
-                    known[token] = max(map(model.word_ratio, words_of(token)), default=0.0)
-                strongest = nlargest(EXPRESSIONS, zip(map(known.__getitem__, distinct), distinct, strict=True))
-                top = [ratio for ratio, token in strongest for _ in range(min(EXPRESSIONS, tokens.count(token)))]
-                found.append(sum(top[:EXPRESSIONS]) / EXPRESSIONS)
+                for token in set(tokens).difference(known):
+                    ratios = [exp(model.word_ratio(word)) for word in words_of(token)]
+                    known[token] = sum(ratios), len(ratios)
+                total, words = map(sum, zip(*map(known.__getitem__, tokens), strict=True)) if tokens else (0.0, 0)
+                found.append(log(total / words) if words else 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], [*names, "ratio"])
 
     return docs.mapInArrow(run, docs.select(*names, F.lit(0.0).alias("ratio")).schema)

@@ -144,6 +144,16 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_long_ordinary_texts_are_not_toxic(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet").join(spark.read.parquet(f"{sf}/labels.parquet"), "doc_id")
+    scorer = toxicity.fit_toxicity(docs.where("doc_id % 3 > 0").select("toxic", "text"))
+    rng = random.Random(8)
+    clean = [r[0] for r in docs.where("doc_id % 3 = 0 and toxic = 0").orderBy("doc_id").select("text").collect()]
+    joined = [(i, "\n".join(rng.sample(clean, 60))) for i in range(20)]
+    scores = toxicity.score_toxicity(spark.createDataFrame(joined, "doc_id long, text string"), scorer)
+    assert scores.where("predicted = 1").count() <= 1
+
+
 def test_mix_meets_targets(spark, docs, texts):
     mixed = mixing.mix_sources(docs).collect()
     assert sorted(map(tuple, mixed)) == sorted(map(tuple, mixing.mix_sources(docs.repartition(3)).collect()))
