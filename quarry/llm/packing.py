@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.mixing import word_count
 from quarry.llm.staging import documents, staged
+from quarry.llm.token_counts import count_tokens, default_pieces
 
 #: Lengths up to this stay exact in the histogram; longer ones fall in 64 cells per doubling.
 EXACT_LENGTHS = 1_024
@@ -52,21 +52,23 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
 
 
 def pack(
-    docs: DataFrame, buckets: int = 16, token_budget: int = 65_536, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, buckets: int = 16, token_budget: int = 65_536, id_col: str = "doc_id", text_col: str = "text",
+    pieces: list[tuple[str, float]] | None = None,
 ) -> DataFrame:
     """Assign every row to a batch.
 
-    Returns one row per input row: ``id_col``, ``length`` (words), ``bucket``
+    Lengths are tokens under the vocabulary ``pieces``, by default the one in
+    TOKENIZER_DIR.
+    Returns one row per input row: ``id_col``, ``length`` (tokens), ``bucket``
     (from 0, short to long), ``padded_length``, ``batch`` (from 0 in its bucket)
     and ``slot`` (from 0 in its batch).  A batch holds as many texts as its
     budget takes at the padded length, one at least: a text longer than the
-    budget fills a batch alone.  Null and blank texts have length 0 and cost
-    nothing, but share batches as if they had one word.  Repeated ids are
+    budget fills a batch alone.  Null and empty texts have length 0 and cost
+    nothing, but share batches as if they had one token.  Repeated ids are
     separate rows; an empty table gives none.
     """
-    rows = staged(
-        docs.select(F.col(id_col).cast("long").alias("id"), word_count(F.col(text_col)).alias("length")), "lengths"
-    )
+    counts = count_tokens(docs, default_pieces() if pieces is None else pieces, id_col, text_col)
+    rows = staged(counts.toDF("id", "length"), "lengths")
     cells = (
         rows.groupBy(_cell(F.col("length")).alias("cell"))
         .agg(F.max("length").alias("length"), F.count("*").alias("n"))
@@ -99,5 +101,5 @@ def pack(
 
 
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training batches of all documents: 16 length buckets, 65,536 words a batch."""
+    """Training batches of all documents: 16 length buckets, 65,536 tokens a batch."""
     return pack(documents(spark, data_dir))

@@ -103,7 +103,12 @@ def count_tokens(
     return rows.mapInArrow(run, rows.select(id_col, F.lit(0).cast("long").alias("n_tokens")).schema)
 
 
+def default_pieces(tokenizer_dir: str | None = None) -> list[tuple[str, float]]:
+    """The vocabulary in ``tokenizer_dir`` or else in TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return load_pieces(f"{folder}/piece_bpe_32k.model")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document; the vocabulary lies in ``tokenizer_dir`` or else in TOKENIZER_DIR."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return count_tokens(documents(spark, data_dir), load_pieces(f"{folder}/piece_bpe_32k.model"))
+    return count_tokens(documents(spark, data_dir), default_pieces(tokenizer_dir))

@@ -195,6 +195,16 @@ def test_batches_hold_every_text_within_budget(docs, texts):
         assert len(batch) == 1 or len(batch) * batch[0]["padded_length"] <= 500
 
 
+def test_batches_of_texts_without_spaces_keep_the_token_budget(spark):
+    rows = spark.createDataFrame([(i, "雪だるま" * 25) for i in range(40)], "doc_id long, text string")
+    counter = token_counts.PieceCounter(token_counts.default_pieces())
+    batches = Counter()
+    for r in packing.pack(rows, token_budget=1_000).collect():
+        assert r["length"] == counter.count("雪だるま" * 25) >= 100
+        batches[r["bucket"], r["batch"]] += r["length"]
+    assert max(batches.values()) <= 1_000
+
+
 def test_token_counts_equal_the_unigram_tokenizer(docs, texts):
     from tokenizers import Tokenizer, models
 
