@@ -6,7 +6,7 @@ the columns of the ``documents`` table; the last returns their batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.exact_dedup import exact_duplicates
@@ -17,10 +17,22 @@ from quarry.llm.simhash import near_duplicates
 from quarry.llm.staging import broadcast_if_small, documents, staged
 
 
-def _with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Join one decision per id to the documents; ids may be null."""
-    decisions = staged(decisions.withColumnRenamed("doc_id", "_id").dropDuplicates(["_id"]), "decisions")
-    return docs.join(broadcast_if_small(decisions), docs["doc_id"].eqNullSafe(F.col("_id"))).drop("_id")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Write the documents with a key for every row, as ids may be null or repeated, and a hash of its columns."""
+    return staged(
+        docs.withColumns({"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64(*docs.columns)}), "keyed"
+    )
+
+
+def _with_decisions(keyed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Join one decision per row key to the documents."""
+    return keyed.join(broadcast_if_small(staged(decisions, "decisions")), "_row")
+
+
+def _first_of_groups(keyed: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """Key of the first row in ``order`` of every group of (_row, group); the choice does not depend on the keys."""
+    ranked = keyed.select("_row", F.struct(*order, "_hash", "_row").alias("first"))
+    return ranked.join(groups, "_row").groupBy("group").agg(F.min("first").alias("first")).select("first._row")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,21 +42,27 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group with equal text."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return _with_decisions(docs, kept).select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """Keep one document of every group with equal text: the longest, then the one with the smallest id."""
+    keyed = _keyed(docs)
+    groups = exact_duplicates(keyed, id_col="_row").select("_row", F.col("keep_id").alias("group"))
+    longest = -F.coalesce(F.length("text"), F.lit(0))
+    kept = _first_of_groups(keyed, groups, longest.alias("shorter"), F.col("doc_id"))
+    return _with_decisions(keyed, kept).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of every near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    return _with_decisions(docs, groups.where("doc_id <=> component_id").select("doc_id")).select(docs.columns)
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed, shingle_words=3, max_bits=2, id_col="_row")
+    groups = groups.select("_row", F.col("component_id").alias("group"))
+    kept = _first_of_groups(keyed, groups, F.isnull("doc_id").alias("no_id"), F.col("doc_id"))
+    return _with_decisions(keyed, kept).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source gets its share of words."""
-    copies = mix_sources(docs).select("doc_id", "copies")
-    mixed = _with_decisions(docs, copies)
+    keyed = _keyed(docs)
+    mixed = _with_decisions(keyed, mix_sources(keyed, id_col="_row", order_col="_hash").select("_row", "copies"))
     return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(
         docs.columns
     )

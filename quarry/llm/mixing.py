@@ -103,7 +103,7 @@ def _whole_copies(max_copies: int):
 
 def mix_sources(
     docs: DataFrame, max_copies: int = 2, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-    rate_col: str | None = None,
+    rate_col: str | None = None, order_col: str | None = None,
 ) -> DataFrame:
     """Decide how many copies of each document the mix takes.
 
@@ -111,13 +111,16 @@ def mix_sources(
     ``target`` (both of its source), ``taken`` (words, repeats counted) and
     ``copies``.  A null source is a source of its own; null and blank texts have
     size 0.  ``rate_col`` may hold starting rates between 0 and ``max_copies``
-    (both excluded), to prefer some documents; without it all start equal.  The
-    result depends on the rows alone, so reruns agree.
+    (both excluded), to prefer some documents; without it all start equal.
+    ``order_col`` may hold 64-bit hashes that order documents of equal size in
+    place of hashes of their ids, for ids that differ between runs.  The result
+    depends on the rows alone, so reruns agree.
     """
     rate = F.lit(max_copies / 2) if rate_col is None else F.col(rate_col).cast("double")
     sized = staged(docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"), rate.alias("rate"),
+        (F.xxhash64(F.col(id_col).cast("long")) if order_col is None else F.col(order_col)).alias("order"),
     ), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = broadcast_if_small(staged(source_targets(totals, max_copies=float(max_copies)), "targets"))
@@ -126,11 +129,10 @@ def mix_sources(
     tilts = broadcast_if_small(balanced_tilts(cells.where("size > 0"), float(max_copies)))
 
     share = 1 / (1 + F.exp(-(F.log(F.col("rate") / (max_copies - F.col("rate"))) + F.coalesce("tilt", F.lit(0.0)))))
-    order = F.xxhash64("id")
     slices = F.ceil(F.col("documents") / SLICE_ROWS)
     dealt = named.join(tilts, "position", "left").select(
-        "id", "position", "size", (max_copies * share).alias("rate"), order.alias("order"),
-        F.pmod(order, slices).alias("slice"),
+        "id", "position", "size", (max_copies * share).alias("rate"), "order",
+        F.pmod("order", slices).alias("slice"),
     )
     copies = dealt.groupBy("position", "slice").applyInPandas(
         _whole_copies(max_copies), "id long, position int, size long, copies long"

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import exact_dedup, language_id, mixing, nearest, packing, repeated_spans, secret_scan, simhash
 from quarry.llm import token_counts, toxicity
 from quarry.llm.components import connected_components
@@ -167,6 +168,18 @@ def test_mix_meets_targets(spark, docs, texts):
     assert all(abs(n - target) <= (largest if size > largest else 60) for (size, target), n in taken.items())
 
 
+def test_pipeline_stages_decide_for_every_row(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    texts = [" ".join(word() for _ in range(30)) for _ in range(80)]
+    rows = [(None if i % 2 else 7, t, "en", "a") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:20], "doc_id long, text string, lang string, source string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(r["text"] for r in stage(spark, docs, "").collect()) == sorted(texts)
+    mixed = [sorted(r["text"] for r in corpus_pipeline.mix(spark, d, "").collect()) for d in (docs, docs.repartition(3))]
+    assert len(mixed[0]) == 150 and mixed[0] == mixed[1]
+
+
 def test_starting_rates_are_balanced(spark):
     cells = spark.createDataFrame([(1, 0.5, 100, 130.0), (1, 1.5, 100, 130.0)], "position int, rate double, size long, target double")
     tilt = mixing.balanced_tilts(cells, 2.0).first()["tilt"]
