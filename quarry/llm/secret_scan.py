@@ -5,7 +5,8 @@ Python.  Patterns find assignments, access keys and hexadecimal keys.  The
 entropy method then looks at every other long run of key characters: a window
 slides over it while the counts of its characters are kept up to date, and the
 run is reported if the Shannon entropy of some window is as high as its
-character class has in random keys.  Runs on the allow-list stay silent.
+character class has in random keys.  The allow-list silences only the windows it
+covers, so a key is found wherever it stands in a run.
 """
 
 from __future__ import annotations
@@ -26,15 +27,18 @@ FORMS = {
 ENTROPY = "entropy"
 #: Characters of the sliding window.
 WINDOW = 20
-#: Runs worth a look: long enough, with a digit among other characters.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Runs that hold a window.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Parts of a run, each with all windows that start in its first 981 characters; long runs take time in proportion.
+PARTS = r"(?=(.{20,1000})).{1,981}"
 #: Character classes with the entropy, in bits per character, that a window must reach.
 CLASSES = ((r"^[0-9]+$", 99.0), (r"^[0-9a-fA-F-]+$", 3.1), (r"^[A-Za-z0-9+/_=-]+$", 3.7))
-#: Not secret: identifiers of the 8-4-4-4-12 form, paths and hyphenated names of plain words, and placeholders.
+#: Not secret wherever they stand in a run: identifiers of the 8-4-4-4-12 form and placeholders.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[A-Za-z]*([/_-][A-Za-z]+|[/_-][0-9]+)+$"
-    r"|(?i)example|placeholder|changeme|xxxx"
+    r"(?i)(?<![0-9a-f])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])|example|placeholder|changeme|xxxx"
 )
+#: Windows on paths and hyphenated names of plain words and numbers.
+PLAIN = r"^(?=.*[/_-])([A-Za-z]+|[0-9]+)?([/_-]+([A-Za-z]+|[0-9]+))*[/_-]*$"
 
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
@@ -64,8 +68,8 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int = 0, lea
     )).otherwise(none)
 
 
-def highest_entropy(run: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy of any window of ``run``, in bits per character.
+def _random_window(part: Column, window: int = WINDOW) -> Column:
+    """Does some window of ``part`` reach the entropy of its character class, and is no plain path?
 
     Over the counts n of a window's characters, the entropy is log2(window) less
     the sum of n log2 n divided by the window.  Moving on changes that sum for
@@ -74,30 +78,43 @@ def highest_entropy(run: Column, window: int = WINDOW) -> Column:
     def term(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
-    def times(letter: Column, part: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, letter, F.lit("")))
+    def times(letter: Column, some: Column) -> Column:
+        return F.length(some) - F.length(F.replace(some, letter, F.lit("")))
+
+    def needed(covered: Column) -> Column:
+        bits = F.lit(None).cast("double")
+        for pattern, least in reversed(CLASSES):
+            bits = F.when(covered.rlike(pattern), F.lit(least)).otherwise(bits)
+        return bits
+
+    lowest = min(bits for _, bits in CLASSES)
 
     def step(state: Column, at: Column) -> Column:
-        enters, full = F.substring(run, at, F.lit(1)), at > window
-        leaves = F.substring(run, at - window, F.lit(1))
-        before = F.substring(run, F.greatest(F.lit(1), at - window), F.least(F.lit(window), at - 1))
+        enters, full = F.substring(part, at, F.lit(1)), at > window
+        leaves = F.substring(part, at - window, F.lit(1))
+        before = F.substring(part, F.greatest(F.lit(1), at - window), F.least(F.lit(window), at - 1))
         stays = F.when(full, F.substring(before, F.lit(2), F.lit(window))).otherwise(before)
         out, into = times(leaves, before), times(enters, stays)
         total = state["sum"] + term(into + 1) - term(into) + F.when(full, term(out - 1) - term(out)).otherwise(0.0)
-        return F.struct(total.alias("sum"), F.when(at < window, F.lit(float(window))).otherwise(
-            F.least(state["least"], total / window)).alias("least"))
+        return F.struct(total.alias("sum"), (state["found"] | reaches(state["last"], state["sum"])).alias("found"),
+                        at.alias("last"))
+
+    def reaches(last: Column, total: Column) -> Column:
+        """For the window that ends at ``last``."""
+        covered = F.substring(part, last - window + 1, F.lit(window))
+        bits = F.log2(F.lit(float(window))) - total / window
+        return F.when((last >= window) & (bits >= lowest), (bits >= needed(covered)) & ~covered.rlike(PLAIN)).otherwise(
+            F.lit(False))
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float(window)).alias("least"))
-    steps = F.sequence(F.lit(1), F.length(run))
-    return F.aggregate(steps, start, step, lambda s: F.log2(F.lit(float(window))) - s["least"])
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(False).alias("found"), F.lit(0).alias("last"))
+    steps = F.sequence(F.lit(1), F.length(part))
+    return F.aggregate(steps, start, step, lambda s: s["found"] | reaches(s["last"], s["sum"]))
 
 
 def _looks_random(run: Column) -> Column:
-    """Does some window of the run reach the entropy of its character class?"""
-    needed = F.lit(None).cast("double")
-    for pattern, bits in reversed(CLASSES):
-        needed = F.when(run.rlike(pattern), F.lit(bits)).otherwise(needed)
-    return ~run.rlike(ALLOWED) & (highest_entropy(run) >= needed)
+    """Does the run hold a random key outside what is allowed?"""
+    rest = F.regexp_replace(run, ALLOWED, "-" * WINDOW)
+    return F.exists(F.regexp_extract_all(rest, F.lit(PARTS), F.lit(1)), lambda part: _random_window(part))
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -121,6 +121,17 @@ def test_secrets(spark):
     assert [r[0] for r in got] == list(found.values())
 
 
+def test_random_keys_anywhere_in_a_run(spark):
+    # All keys are made up for this test.
+    key, letters = "q7Zp2Lx9Vb4Nc8Rt1Ym5Ks3Wd6Hf0Jg", "qZpLxVbNcRtYmKsWdHfJg"
+    path = "/srv/data" * 9
+    random_ones = [f"{path}/{key}", "-" * 70 + key, letters, f"/examples/config/{key}", "-" * 2_500 + key]
+    plain = [path, "-" * 3_000, "/examples/config/local/settings-file", "/users/123e4567-e89b-12d3-a456-426614174000/orders"]
+    rows = spark.createDataFrame(list(enumerate(random_ones + plain)), "doc_id long, text string")
+    got = secret_scan.scan_secrets(rows).orderBy("doc_id").select(F.size("secrets")).collect()
+    assert [r[0] for r in got] == [1] * len(random_ones) + [0] * len(plain)
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     common = {"xx": ["tola", "miru", "senda", "kopi"], "yy": ["grent", "stolk", "wurm", "blask"]}
