@@ -36,9 +36,10 @@ def _first_of_groups(keyed: DataFrame, groups: DataFrame, *order: Column) -> Dat
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any readable word; label those whose language is missing."""
-    found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without a letter; label those whose language is missing, if any language could be learned."""
+    known = F.col("lang_pred") != UNDETERMINED
+    found = predict_languages(docs, fit_languages(docs)).where(known | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

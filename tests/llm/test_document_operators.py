@@ -191,6 +191,13 @@ def test_pipeline_stages_decide_for_every_row(spark):
     assert len(mixed[0]) == 150 and mixed[0] == mixed[1]
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None, "a"), (2, " 12 ", None, "a"), (3, None, None, "a"), (4, "é", None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, None), (4, None)]
+
+
 def test_starting_rates_are_balanced(spark):
     cells = spark.createDataFrame([(1, 0.5, 100, 130.0), (1, 1.5, 100, 130.0)], "position int, rate double, size long, target double")
     tilt = mixing.balanced_tilts(cells, 2.0).first()["tilt"]
