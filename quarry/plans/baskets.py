@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from quarry.functions.columns import ws_tokens
 from quarry.operators import patterns
-from quarry.session import job_dir
+from quarry.releases import new_release, publish, write_release
 from quarry.sources.tables import load
 
 MIN_SUPPORT = 0.5
@@ -65,21 +65,21 @@ def basket_rules_job(
 ) -> DataFrame:
     """Whole basket job: parse, mine, build lists, write itemsets, rules and text lines.
 
-    Writes ``itemsets``, ``itemsets_2_3`` and ``rules`` (Parquet) and ``lines``
-    (text, one line per antecedent) below ``<work>/basket_rules_job``, replacing
-    any earlier run, and returns the lines.
+    Publishes ``itemsets``, ``itemsets_2_3``, ``rules`` and ``lists`` (Parquet) and
+    ``lines`` (text, one line per antecedent) below ``basket_rules_job`` and returns
+    the lists.
     """
-    out = job_dir(spark, "basket_rules_job")
+    job = "basket_rules_job"
     model = patterns.fit_itemsets(parse_baskets(spark, data_dir).cache(), "items", min_support, min_confidence)
     sets = patterns.itemsets(model).cache()
-    sets.write.mode("overwrite").parquet(out + "/itemsets")
-    sets.where(F.col("size").between(2, 3)).write.mode("overwrite").parquet(out + "/itemsets_2_3")
-    patterns.rules(model).write.mode("overwrite").parquet(out + "/rules")
-    lines = patterns.recommendation_lines(patterns.also_bought(spark.read.parquet(out + "/rules")))
-    lines.write.mode("overwrite").parquet(out + "/lists")
-    result = spark.read.parquet(out + "/lists")
-    result.select("line").write.mode("overwrite").text(out + "/lines")
-    return result
+    write_release(sets, job, "itemsets")
+    write_release(sets.where(F.col("size").between(2, 3)), job, "itemsets_2_3")
+    rules = write_release(patterns.rules(model), job, "rules")
+    lists = write_release(patterns.recommendation_lines(patterns.also_bought(rules)), job, "lists")
+    path = new_release(spark, job, "lines")
+    lists.select("line").write.text(path)
+    publish(spark, path)
+    return lists
 
 
 def basket_offers(

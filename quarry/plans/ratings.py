@@ -10,7 +10,8 @@ from quarry.functions.columns import safe_div, split_side
 from quarry.operators import recommend
 from quarry.operators.metrics import regression_metrics
 from quarry.operators.relational import pair_products
-from quarry.session import fresh_dir, job_dir
+from quarry.releases import new_release, publish, write_release
+from quarry.session import fresh_dir
 from quarry.sources.tables import load
 
 RANK, MAX_ITER, REG, SEED = 10, 20, 0.01, 42
@@ -63,14 +64,12 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw ratings, quarantine bad rows with a reason and write the clean table.
 
-    Writes ``<work>/ingest_ratings/clean`` and ``.../quarantine`` (overwritten on
-    rerun) and returns the clean table as written.
+    Publishes a release of ``ingest_ratings/clean`` and of ``.../quarantine`` and
+    returns the clean table as written.
     """
     raw = load(spark, data_dir, "ratings")
-    out = job_dir(spark, "ingest_ratings")
-    validity(raw).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
-    clean_ratings(raw).write.mode("overwrite").parquet(out + "/clean")
-    return spark.read.parquet(out + "/clean")
+    write_release(validity(raw).where(F.col("reason").isNotNull()), "ingest_ratings", "quarantine")
+    return write_release(clean_ratings(raw), "ingest_ratings", "clean")
 
 
 def holdout_split(clean: DataFrame, seed: int = SEED, test_share: float = 0.2) -> DataFrame:
@@ -272,38 +271,35 @@ def movie_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_recommender(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Whole rating job: clean, factorise, evaluate, export, recommend and persist.
 
-    Writes below ``<work>/movie_recommender``: ``metrics`` (RMSE and MSE on the
+    Publishes below ``movie_recommender``: ``metrics`` (RMSE and MSE on the
     rated pairs), ``user_factors`` / ``movie_factors``, ``top_users`` (k users per
     movie), ``top_movies`` (k movies per user, returned) and ``model``; the saved
     model is reloaded and must reproduce the predictions exactly.
     """
-    out = job_dir(spark, "movie_recommender")
+    job = "movie_recommender"
     clean = ingest_ratings(spark, data_dir).select("user_id", "movie_id", "rating").cache()
     model = fit_movie_model(clean)
 
     scored = recommend.score_pairs(model, clean, "user_id", "movie_id")
-    regression_metrics(scored, "rating", "prediction").write.mode("overwrite").parquet(out + "/metrics")
+    write_release(regression_metrics(scored, "rating", "prediction"), job, "metrics")
+    write_release(recommend.factor_table(model, "user"), job, "user_factors")
+    write_release(recommend.factor_table(model, "item"), job, "movie_factors")
+    write_release(recommend.top_k(model, k, "item", "movie_id", "user_id"), job, "top_users")
+    top_movies = write_release(recommend.top_k(model, k, "user", "user_id", "movie_id"), job, "top_movies")
 
-    recommend.factor_table(model, "user").write.mode("overwrite").parquet(out + "/user_factors")
-    recommend.factor_table(model, "item").write.mode("overwrite").parquet(out + "/movie_factors")
-    recommend.top_k(model, k, "item", "movie_id", "user_id").write.mode("overwrite").parquet(
-        out + "/top_users"
-    )
-    recommend.top_k(model, k, "user", "user_id", "movie_id").write.mode("overwrite").parquet(
-        out + "/top_movies"
-    )
-
-    model.save(out + "/model")
+    path = new_release(spark, job, "model")
+    model.save(path)
     # Predictions are dot products of the factors, so identical factor tables
     # guarantee identical predictions; comparing the (small) factor tables is
     # far cheaper than re-scoring every rated pair.
-    reloaded = recommend.FactorModel.load(spark, out + "/model")
+    reloaded = recommend.FactorModel.load(spark, path)
     for side in ("user", "item"):
         diff = recommend.factor_table(model, side).exceptAll(recommend.factor_table(reloaded, side)).count()
         if diff:
             raise RuntimeError(f"reloaded model differs in {diff} {side} factor rows")
+    publish(spark, path)
     clean.unpersist()
-    return spark.read.parquet(out + "/top_movies")
+    return top_movies
 
 
 # ---------------------------------------------------------------- the results as DuckDB SQL (used by the tests)

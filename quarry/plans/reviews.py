@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import space_tokens, split_side
 from quarry.operators import text
 from quarry.operators.relational import global_row_number
-from quarry.session import fresh_dir, job_dir
+from quarry.releases import write_release
+from quarry.session import fresh_dir
 from quarry.sources.tables import load
 
 SEED = 42
@@ -77,16 +78,17 @@ def _scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive-or-negative classifier on a 70/30 split of review texts.
 
-    Copies of one text fall on the same side.  Test accuracy is written to
-    ``<work>/review_sentiment/accuracy``.
+    Copies of one text fall on the same side.  Test accuracy is published as
+    ``review_sentiment/accuracy``.
     """
     rows = _labelled(spark, data_dir).cache()
     model = fit_sentiment(rows.where(F.col("side") == "train"))
     scored = _scored(model, rows.where(F.col("side") == "test")).cache()
-    scored.agg(
+    accuracy = scored.agg(
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
         F.count(F.lit(1)).alias("n_test"),
-    ).write.mode("overwrite").parquet(job_dir(spark, "review_sentiment", "accuracy"))
+    )
+    write_release(accuracy, "review_sentiment", "accuracy")
     return scored
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import parse_ntz, split_side
-from quarry.session import job_dir
+from quarry.releases import write_release
 from quarry.sources.tables import load
 
 SPLIT_SEED = 123
@@ -36,13 +36,11 @@ def clean_fixes(raw: DataFrame) -> DataFrame:
 def clean_taxi_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid fixes with parsed times; invalid ones written to a quarantine.
 
-    Writes ``clean`` and ``quarantine`` below ``<work>/clean_taxi_points``.
+    Publishes ``clean`` and ``quarantine`` below ``clean_taxi_points``.
     """
-    out = job_dir(spark, "clean_taxi_points")
     typed = typed_fixes(load(spark, data_dir, "taxi_points"))
-    typed.where(~F.col("_valid")).drop("_valid").write.mode("overwrite").parquet(out + "/quarantine")
-    typed.where("_valid").select("tid", "lat", "lon", "ts").write.mode("overwrite").parquet(out + "/clean")
-    return spark.read.parquet(out + "/clean")
+    write_release(typed.where(~F.col("_valid")).drop("_valid"), "clean_taxi_points", "quarantine")
+    return write_release(typed.where("_valid").select("tid", "lat", "lon", "ts"), "clean_taxi_points", "clean")
 
 
 def taxi_hotspots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import recommend
 from quarry.plans import plays, ratings
-from quarry.session import job_dir
+from quarry.releases import latest_release
 
 
 @pytest.fixture(scope="module")
@@ -18,8 +18,8 @@ def small(data_root):
 
 def test_movie_recommender_lists_equal_a_brute_force_ranking(spark, small):
     got = ratings.movie_recommender(spark, small).collect()
-    out = job_dir(spark, "movie_recommender")
-    users, movies = (spark.read.parquet(f"{out}/{side}_factors").orderBy("id").collect() for side in ("user", "movie"))
+    out = lambda part: spark.read.parquet(latest_release(spark, "movie_recommender", part))
+    users, movies = (out(f"{side}_factors").orderBy("id").collect() for side in ("user", "movie"))
     ids = np.array([r["id"] for r in movies])
     factors = np.array([r["factors"] for r in movies])
     lists = {}
@@ -30,7 +30,7 @@ def test_movie_recommender_lists_equal_a_brute_force_ranking(spark, small):
     for user in users:
         best = np.sort(factors @ np.array(user["factors"]))[::-1][:10]
         assert np.allclose(lists[user["id"]], best, atol=1e-9)
-    assert spark.read.parquet(f"{out}/top_users").groupBy("movie_id").count().where("count > 10").isEmpty()
+    assert out("top_users").groupBy("movie_id").count().where("count > 10").isEmpty()
 
 
 def test_movie_model_predicts_alike_after_loading(spark, small):
@@ -42,5 +42,5 @@ def test_movie_model_predicts_alike_after_loading(spark, small):
 def test_artist_grid_keeps_its_best_model(spark, small):
     best = plays.artist_als_grid(spark, small).where("best").collect()
     assert len(best) == 1
-    kept = recommend.FactorModel.load(spark, job_dir(spark, "artist_als_grid", "best_model"))
+    kept = recommend.FactorModel.load(spark, latest_release(spark, "artist_als_grid", "best_model"))
     assert kept.als.rank == best[0]["rank"]
