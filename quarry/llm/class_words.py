@@ -10,12 +10,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.llm.staging import staged
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-#: Distinct keys that a task counts before it passes them on.
-_FLUSH = 500_000
+#: Characters of text whose words a task counts before it passes them on.
+_FLUSH = 64 << 20
 
 
 def words_of(text: str | None) -> list[str]:
@@ -30,13 +31,15 @@ def class_word_counts(texts: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict = {}
+        read = 0
         for batch in batches:
             kind = batch.schema.field(0).type
             for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 counts.setdefault(label, Counter()).update((text or "").split())
-            if sum(map(len, counts.values())) > _FLUSH:
-                yield from _tables(counts, kind)
-                counts = {}
+                read += len(text or "")
+                if read > _FLUSH:
+                    yield from _tables(counts, kind)
+                    counts, read = {}, 0
         if counts:
             yield from _tables(counts, kind)
 
@@ -77,12 +80,16 @@ def piece_counts(words: DataFrame, cut: Callable[[str], Iterable[str]]) -> DataF
 
 
 def most_frequent(counts: DataFrame, most: int) -> dict[str, dict]:
-    """The ``most`` most frequent words with their count in each class; ties go to the smaller word."""
+    """The ``most`` most frequent words of every class with their count in each; ties go to the smaller word.
+
+    A class takes no room from another, so a small one keeps all its words.
+    """
+    place = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("n"), "word"))
+    chosen = counts.withColumn("place", place).where(F.col("place") <= most).select("word").distinct()
     rows = (
-        counts.groupBy("word")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("by"))
-        .orderBy(F.desc("total"), "word")
-        .limit(most)
-        .select("word", "by")
+        counts.join(chosen, "word")
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("by"))
+        .orderBy("word")
     )
     return {r["word"]: r["by"] for r in rows.toLocalIterator()}

@@ -62,10 +62,14 @@ def _logs(table: dict[str, dict], languages: list[str]) -> np.ndarray:
 
 
 def fit_languages(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = 200_000,
-    max_grams: int = 100_000,
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = 150_000,
+    max_grams: int = 75_000,
 ) -> LanguageModel:
-    """Learn from every labelled text; ``max_words`` and ``max_grams`` bound the model, not the texts read."""
+    """Learn from every labelled text.
+
+    ``max_words`` and ``max_grams`` bound what the model holds of each language, not the
+    texts read.  Rarer words are scored like unseen ones, by their n-grams.
+    """
     counts = class_word_counts(labelled.select(F.col(lang_col).alias("class"), F.col(text_col).alias("text")))
     languages = sorted(r[0] for r in counts.select("class").distinct().collect())
     words, grams = most_frequent(counts, max_words), most_frequent(piece_counts(counts, _cut), max_grams)
