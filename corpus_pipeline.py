@@ -17,16 +17,33 @@ from quarry.llm.simhash import near_duplicates
 from quarry.llm.staging import broadcast_if_small, documents, staged
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Write the documents with a key for every row, as ids may be null or repeated, and a hash of its columns."""
-    return staged(
-        docs.withColumns({"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64(*docs.columns)}), "keyed"
-    )
+class _Stage:
+    """The documents of a stage under neutral column names, so that no column can clash with one of an operator.
+
+    ``docs`` also has a key for every row, ``_row``, as ids may be null or repeated, and a hash of its columns.
+    """
+
+    def __init__(self, docs: DataFrame) -> None:
+        self.columns = docs.columns
+        self.names = [f"column{i}" for i in range(len(docs.columns))]
+        plain = docs.toDF(*self.names)
+        keys = {"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64(*self.names)}
+        self.docs = staged(plain.withColumns(keys), "keyed")
+
+    def name(self, column: str) -> str:
+        return self.names[self.columns.index(column)]
 
+    def only(self, *columns: str) -> DataFrame:
+        """The key and some columns under their own names."""
+        return self.docs.select("_row", "_hash", *[F.col(self.name(c)).alias(c) for c in columns])
 
-def _with_decisions(keyed: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Join one decision per row key to the documents."""
-    return keyed.join(broadcast_if_small(staged(decisions, "decisions")), "_row")
+    def with_decisions(self, decisions: DataFrame) -> DataFrame:
+        """Join one decision per row key to the documents."""
+        return self.docs.join(broadcast_if_small(staged(decisions, "decisions")), "_row")
+
+    def restored(self, docs: DataFrame) -> DataFrame:
+        """The documents in their own columns."""
+        return docs.select(*self.names).toDF(*self.columns)
 
 
 def _first_of_groups(keyed: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
@@ -37,36 +54,43 @@ def _first_of_groups(keyed: DataFrame, groups: DataFrame, *order: Column) -> Dat
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter; label those whose language is missing, if any language could be learned."""
+    columns = [f"column{i}" for i in range(len(docs.columns))]
+    text, lang = (columns[docs.columns.index(c)] for c in ("text", "lang"))
     known = F.col("lang_pred") != UNDETERMINED
-    found = predict_languages(docs, fit_languages(docs)).where(known | F.col("text").rlike(r"\p{L}"))
-    return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
+    model = fit_languages(docs.select("text", "lang"))
+    found = predict_languages(docs.toDF(*columns), model, text).where(known | F.col(text).rlike(r"\p{L}"))
+    labelled = found.withColumn(lang, F.coalesce(lang, F.when(known, F.col("lang_pred"))))
+    return labelled.select(*columns).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group with equal text: the longest, then the one with the smallest id."""
-    keyed = _keyed(docs)
+    stage = _Stage(docs)
+    keyed = stage.only("doc_id", "text")
     groups = exact_duplicates(keyed, id_col="_row").select("_row", F.col("keep_id").alias("group"))
     longest = -F.coalesce(F.length("text"), F.lit(0))
-    kept = _first_of_groups(keyed, groups, longest.alias("shorter"), F.col("doc_id"))
-    return _with_decisions(keyed, kept).select(docs.columns)
+    return stage.restored(
+        stage.with_decisions(_first_of_groups(keyed, groups, longest.alias("shorter"), F.col("doc_id")))
+    )
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of every near-duplicate group."""
-    keyed = _keyed(docs)
+    stage = _Stage(docs)
+    keyed = stage.only("doc_id", "text")
     groups = near_duplicates(keyed, shingle_words=3, max_bits=2, id_col="_row")
     groups = groups.select("_row", F.col("component_id").alias("group"))
-    kept = _first_of_groups(keyed, groups, F.isnull("doc_id").alias("no_id"), F.col("doc_id"))
-    return _with_decisions(keyed, kept).select(docs.columns)
+    return stage.restored(
+        stage.with_decisions(_first_of_groups(keyed, groups, F.isnull("doc_id").alias("no_id"), F.col("doc_id")))
+    )
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source gets its share of words."""
-    keyed = _keyed(docs)
-    mixed = _with_decisions(keyed, mix_sources(keyed, id_col="_row", order_col="_hash").select("_row", "copies"))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(
-        docs.columns
-    )
+    stage = _Stage(docs)
+    copies = mix_sources(stage.only("text", "source"), id_col="_row", order_col="_hash").select("_row", "copies")
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")
+    return stage.restored(stage.with_decisions(copies).select(*stage.names, repeated))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ from quarry.llm.staging import SPACES, broadcast_if_small, documents, staged
 BLOCK_ROWS = 65_536
 #: Fingerprints have this many bits more than the row count needs: one false suspect in 1,024.
 SPARE_BITS = 10
+#: Most rows whose fingerprints one owner compares, on average.
+OWNER_ROWS = 4_000_000
 
 
 def rice_encode(values: np.ndarray) -> tuple[bytes, bytes, int]:
@@ -94,8 +96,12 @@ def _owners(values: np.ndarray, bits: int, owners: int) -> np.ndarray:
 
 
 def _suspects(blocks: DataFrame, owners: int) -> DataFrame:
-    """Each block with the bits its owners returned, one per distinct fingerprint in order."""
+    """Each block with the bits its owners returned, one per distinct fingerprint in order.
+
+    There are ``owners`` at least, and more for tables of more than ``OWNER_ROWS`` rows each.
+    """
     total = blocks.agg(F.sum("n")).first()[0] or 1
+    owners = max(owners, -(-total // OWNER_ROWS))
     bits = min(63, int(total).bit_length() + SPARE_BITS)
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -23,7 +23,8 @@ from quarry.llm.staging import documents
 
 _SPACE = "▁"
 _CHUNK = re.compile(r"\n| *[^ \n]+| +")
-_KEPT = 500_000
+#: Chunks that a task remembers, and characters of the longest such chunk.
+_KEPT, _LONGEST = 500_000, 64
 #: What a character outside the vocabulary costs beyond its rarest piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -74,9 +75,10 @@ class PieceCounter(dict):
                     best, count = total, counts[at] + len(letter.encode())
             scores.append(best)
             counts.append(count)
-        if len(self) >= _KEPT:
-            self.clear()
-        self[chunk] = counts[-1]
+        if len(chunk) <= _LONGEST:
+            if len(self) >= _KEPT:
+                self.clear()
+            self[chunk] = counts[-1]
         return counts[-1]
 
     def count(self, text: str | None) -> int:
