@@ -80,12 +80,16 @@ def piece_counts(words: DataFrame, cut: Callable[[str], Iterable[str]]) -> DataF
 
 
 def most_frequent(counts: DataFrame, most: int) -> dict[str, dict]:
-    """The ``most`` most frequent words of every class with their count in each; ties go to the smaller word.
+    """The most frequent words of every class, ``most`` at most, with their count in each class.
 
-    A class takes no room from another, so a small one keeps all its words.
+    Equally frequent words of a class are taken together or not at all, so it is enough to
+    know how many there are of each frequency.  A class takes no room from another: a small
+    one keeps all its words.
     """
-    place = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("n"), "word"))
-    chosen = counts.withColumn("place", place).where(F.col("place") <= most).select("word").distinct()
+    so_far = F.sum("words").over(Window.partitionBy("class").orderBy(F.desc("n")))
+    levels = counts.groupBy("class", "n").agg(F.count("*").alias("words")).withColumn("so_far", so_far)
+    least = levels.where(F.col("so_far") <= most).groupBy("class").agg(F.min("n").alias("least"))
+    chosen = counts.join(F.broadcast(least), "class").where("n >= least").select("word").distinct()
     rows = (
         counts.join(chosen, "word")
         .groupBy("word")

@@ -77,8 +77,8 @@ def test_words_of_any_length_get_a_score(spark, labelled):
 
 def test_a_small_language_keeps_its_words(spark):
     large = [(" ".join(f"gr{a}{b}" for b in "abcdefghij"), "xx") for a in "abcdefghij" for _ in range(9)]
-    table = spark.createDataFrame([*large, ("tola miru", "yy"), (None, "yy"), ("plain", None)], "text string, lang string")
+    table = spark.createDataFrame([*large, ("often " * 20, "xx"), ("tola miru", "yy"), (None, "yy"), ("plain", None)], "text string, lang string")
     model = language_id.fit_languages(table, max_words=5, max_grams=20)
-    assert {"tola", "miru"} <= set(model.words) and len(model.words) == 7
+    assert set(model.words) == {"tola", "miru", "often"}
     got = language_id.predict_languages(table, model).where("lang is not null and text is not null").collect()
     assert all(r["lang_pred"] == r["lang"] for r in got)
