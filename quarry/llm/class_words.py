@@ -76,7 +76,8 @@ def piece_counts(words: DataFrame, cut: Callable[[str], Iterable[str]]) -> DataF
             for label, own in counts.items():
                 yield pd.DataFrame({"class": label, "word": list(own), "n": list(own.values())})
 
-    return words.mapInPandas(run, words.schema).groupBy("class", "word").agg(F.sum("n").alias("n"))
+    pieces = words.mapInPandas(run, words.schema).groupBy("class", "word").agg(F.sum("n").alias("n"))
+    return staged(pieces, "class-pieces")
 
 
 def most_frequent(counts: DataFrame, most: int) -> dict[str, dict]:
