@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from quarry.operators.blocks import best_columns, blocks_of
 from quarry.operators.relational import broadcast_if_small
 
-#: Rows of a block of users and of a block of items.
-USER_ROWS, ITEM_ROWS = 256, 4096
 #: Item tables up to this size, about 50 MB of factors, are sent to every executor.
 BROADCAST_ITEMS = 500_000
 
@@ -49,45 +43,3 @@ def fold_in_users(ratings: DataFrame, items: DataFrame, rank: int, reg: float) -
         return pd.Series(list(np.linalg.solve(system, np.stack(targets)[:, :, None])[:, :, 0]))
 
     return sums.select("user_id", solve("products", "targets", "n_ratings").alias("factors"), "n_ratings")
-
-
-def best_items(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """The ``k`` items with the highest factor product for every user: (user_id, rank, item_id, score).
-
-    ``users`` holds (user_id, factors) and ``items`` (item_id, factors).  Equal
-    scores go to the smaller id.
-    """
-    def parted(rows: DataFrame, key: str, name: str, size: int) -> tuple[DataFrame, int]:
-        parts = max(1, -(-rows.count() // size))
-        return rows.withColumn(name, F.pmod(F.xxhash64(key), F.lit(parts))), parts
-
-    users, _ = parted(users.select("user_id", F.col("factors").alias("user_factors")), "user_id", "user_part", USER_ROWS)
-    items, n_parts = parted(items.select("item_id", "factors"), "item_id", "item_part", ITEM_ROWS)
-    item_blocks = blocks_of(items, "item_part")
-    if n_parts * ITEM_ROWS <= BROADCAST_ITEMS:
-        item_blocks = F.broadcast(item_blocks)
-    pairs = blocks_of(users, "user_part").withColumn(
-        "item_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_parts - 1).cast("bigint")))
-    ).join(item_blocks, "item_part")
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for block in frame.itertuples(index=False):
-                own, others = np.stack(block.user_factors), np.stack(block.factors)
-                # Adding up factor by factor gives items with equal factors exactly equal scores.
-                scores = np.zeros((len(own), len(others)))
-                for i in range(own.shape[1]):
-                    scores += own[:, [i]] * others[:, i]
-                rows, columns = best_columns(scores, block.item_id, k)
-                yield pd.DataFrame(
-                    {"user_id": block.user_id[rows], "item_id": block.item_id[columns], "score": scores[rows, columns]}
-                )
-
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    return (
-        pairs.select("user_id", "user_factors", "item_id", "factors")
-        .mapInPandas(run, "user_id bigint, item_id bigint, score double")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("user_id", "rank", "item_id", "score")
-    )

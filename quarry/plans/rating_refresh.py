@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.fold_in import best_items, fold_in_users
+from quarry.operators.best_products import best_items
+from quarry.operators.fold_in import fold_in_users
 from quarry.operators.recommend import factor_table
 from quarry.plans.ratings import RANK, REG, clean_ratings, fit_movie_model
 from quarry.plans.recommendations import CUT

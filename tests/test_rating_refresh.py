@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from quarry.operators import fold_in
+from quarry.operators import best_products
 from quarry.plans import rating_refresh
 from quarry.plans.ratings import clean_ratings
 from quarry.releases import latest_release
@@ -41,11 +41,11 @@ def test_no_rating_before_or_after_the_cut(spark, scratch):
 
 
 def test_equal_items_rank_by_id_over_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(fold_in, "ITEM_ROWS", 5)
-    monkeypatch.setattr(fold_in, "USER_ROWS", 2)
+    monkeypatch.setattr(best_products, "ITEM_ROWS", 5)
+    monkeypatch.setattr(best_products, "USER_ROWS", 2)
     users = spark.createDataFrame([(u, [0.1 * u, 0.7]) for u in range(1, 8)], "user_id long, factors array<double>")
     items = spark.createDataFrame([(i, [0.3, 0.1 * (i % 3)]) for i in range(40, 0, -1)], "item_id long, factors array<double>")
     lists = {}
-    for r in sorted(fold_in.best_items(users, items, 4).collect()):
+    for r in sorted(best_products.best_items(users, items, 4).collect()):
         lists.setdefault(r["user_id"], []).append(r["item_id"])
     assert lists == {u: [2, 5, 8, 11] for u in range(1, 8)}
