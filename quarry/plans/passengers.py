@@ -58,8 +58,8 @@ def _band(age: Column) -> Column:
     return expr
 
 
-def features(df: DataFrame, age_mean: float | None, sexes: list[str]) -> DataFrame:
-    """label, f1, f2, f3 as arrays of doubles.
+def features(df: DataFrame, age_mean: float | None, sexes: list[str], *others: str) -> DataFrame:
+    """label, f1, f2, f3 as arrays of doubles, and the ``others`` of the columns as they are.
 
     f1 = [pclass, is_male, age, sibsp, parch, fare]; f2 = [pclass, age, sibsp,
     parch, fare, one-hot sex]; f3 = [pclass, sibsp, parch, fare, one-hot sex,
@@ -81,6 +81,7 @@ def features(df: DataFrame, age_mean: float | None, sexes: list[str]) -> DataFra
         F.array(d("pclass"), is_male, age, d("sibsp"), d("parch"), fare).alias("f1"),
         F.array(d("pclass"), age, d("sibsp"), d("parch"), fare, *sex_hot).alias("f2"),
         F.array(d("pclass"), d("sibsp"), d("parch"), fare, *sex_hot, *band_hot).alias("f3"),
+        *others,
     )
 
 
@@ -176,11 +177,13 @@ def passenger_model_comparison(
 
     The age mean used for imputation comes from training rows only.  The 15
     independent fits run ``parallelism`` at a time from separate driver threads.
+    Boosting takes thousands of short stages, and every task reports to the driver, so
+    the rows are dealt over as many tasks as there are cores, however many rows there are.
     """
-    raw = _split(load(spark, data_dir, "passengers")).cache()
+    cores = spark.sparkContext.defaultParallelism
+    raw = _split(load(spark, data_dir, "passengers")).coalesce(cores).cache()
     age_mean = mean_age(raw.where(F.col("side") == "train"))
-    feats = features(raw, age_mean, sex_values(raw)).join(raw.select("passenger_id", "side"), "passenger_id")
-    feats = feats.cache()
+    feats = features(raw, age_mean, sex_values(raw), "side").cache()
     splits = {}
     for fs in (1, 2, 3):
         data = _vec(feats, f"f{fs}")
