@@ -44,3 +44,14 @@ def test_artist_grid_keeps_its_best_model(spark, small):
     assert len(best) == 1
     kept = recommend.FactorModel.load(spark, latest_release(spark, "artist_als_grid", "best_model"))
     assert kept.als.rank == best[0]["rank"]
+
+
+def test_artist_grid_codes_ids_once(spark, monkeypatch):
+    coded, code = [], recommend.code_ratings
+    monkeypatch.setattr(recommend, "code_ratings", lambda *a: coded.append(1) or code(*a))
+    monkeypatch.setattr(plays, "GRID_RANKS", (2, 3))
+    monkeypatch.setattr(plays, "GRID_ITERS", (1,))
+    totals = spark.createDataFrame([(u, a, 1 + u * a % 5) for u in range(20) for a in range(9)],
+                                   "user_id long, artist_id long, play_count long")
+    assert plays.grid_search(totals)[0].count() == 4
+    assert len(coded) == 1
