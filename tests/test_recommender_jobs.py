@@ -55,3 +55,16 @@ def test_artist_grid_codes_ids_once(spark, monkeypatch):
                                    "user_id long, artist_id long, play_count long")
     assert plays.grid_search(totals)[0].count() == 4
     assert len(coded) == 1
+
+
+def test_lists_that_differ_are_found(spark):
+    lists = lambda rows: spark.createDataFrame(rows, "user_id long, rank int, movie_id long, score double")
+    one = lists([(1, 1, 7, 2.0), (1, 2, 8, 1.0), (2, 1, 7, 2.0), (3, 1, 7, 2.0)])
+    two = lists([(1, 2, 8, 1.0), (1, 1, 7, 2.0), (2, 1, 9, 2.0), (4, 1, 7, 2.0)])
+    assert ratings.other_lists(one, one).isEmpty()
+    assert sorted(r["user_id"] for r in ratings.other_lists(one, two).collect()) == [2, 3, 4]
+
+
+def test_training_removes_shuffle_files_every_few_iterations(monkeypatch):
+    monkeypatch.setattr(ratings.recommend, "fit_als", lambda *_, **settings: settings)
+    assert ratings.fit_movie_model(None)["checkpoint_interval"] <= 3
