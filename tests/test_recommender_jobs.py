@@ -57,6 +57,24 @@ def test_artist_grid_codes_ids_once(spark, monkeypatch):
     assert len(coded) == 1
 
 
+def test_artist_grid_trains_on_no_more_partitions_than_cores(spark, monkeypatch):
+    parts, fit = [], plays.fit_implicit
+
+    def counted(coded, *settings):
+        parts.extend(table.rdd.getNumPartitions() for table in (coded.ratings, coded.users, coded.items))
+        return fit(coded, *settings)
+
+    monkeypatch.setattr(plays, "fit_implicit", counted)
+    monkeypatch.setattr(plays, "GRID_RANKS", (2,))
+    monkeypatch.setattr(plays, "GRID_ITERS", (1, 2))
+    cores = spark.sparkContext.defaultParallelism
+    totals = spark.createDataFrame([(u, a, 1 + u * a % 5) for u in range(20) for a in range(9)],
+                                   "user_id long, artist_id long, play_count long").repartition(3 * cores)
+    table = plays.grid_search(totals)[0]
+    assert [r["iterations"] for r in table.collect()] == [1, 1, 2, 2]
+    assert len(parts) == 12 and max(parts) <= cores
+
+
 def test_lists_that_differ_are_found(spark):
     lists = lambda rows: spark.createDataFrame(rows, "user_id long, rank int, movie_id long, score double")
     one = lists([(1, 1, 7, 2.0), (1, 2, 8, 1.0), (2, 1, 7, 2.0), (3, 1, 7, 2.0)])
